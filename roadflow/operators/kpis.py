@@ -320,3 +320,36 @@ SELECT kpi, label, window_start, window_start + INTERVAL '2 minutes' AS window_e
 FROM (SELECT * FROM t UNION ALL SELECT * FROM s UNION ALL SELECT * FROM g) u
 WHERE window_start + INTERVAL '2 minutes' > wm
 """
+
+
+def _stream_sql(kpi_sql: str, clock_sql: str) -> str:
+    return f"""
+SELECT * FROM ({kpi_sql}) k
+WHERE window_end <= (SELECT max(event_time) - INTERVAL '2 minutes' FROM {_READINGS_UTC} c WHERE {clock_sql})
+"""
+
+
+TRAFFIC_BY_ZONE_STREAM_SQL = _stream_sql(TRAFFIC_BY_ZONE_SQL, "event_time IS NOT NULL")
+SPEED_BY_ROAD_STREAM_SQL = _stream_sql(SPEED_BY_ROAD_SQL, "event_time IS NOT NULL")
+CONGESTION_BY_ZONE_STREAM_SQL = _stream_sql(CONGESTION_BY_ZONE_SQL, "occupancy_rate > 70")
+CONGESTION_BY_ZONE_STREAM_ALL_CLOCK_SQL = _stream_sql(CONGESTION_BY_ZONE_SQL, "event_time IS NOT NULL")
+
+TRAFFIC_KPI_STREAMS_SQL = f"""
+SELECT 'traffic_by_zone' AS kpi, zone AS label, window_start, window_end, avg_vehicle_count AS value
+FROM ({TRAFFIC_BY_ZONE_STREAM_SQL}) a
+UNION ALL
+SELECT 'speed_by_road', road_id, window_start, window_end, avg_speed FROM ({SPEED_BY_ROAD_STREAM_SQL}) b
+UNION ALL
+SELECT 'congestion_by_zone', zone, window_start, window_end, congestion_events::DOUBLE
+FROM ({CONGESTION_BY_ZONE_STREAM_SQL}) c
+"""
+
+DEDUP_READINGS_STREAM_SQL = f"""
+SELECT DISTINCT sensor_id, road_type, zone, road_id, vehicle_count, average_speed, occupancy_rate, event_time
+FROM {_READINGS_UTC} r WHERE event_time IS NOT NULL
+"""
+
+LAND_RAW_MESSAGES_SQL = """
+SELECT partition, "offset", CAST(CAST("timestamp" AS TIMESTAMP) AS DATE) AS ingest_date, value AS payload
+FROM traffic_messages
+"""

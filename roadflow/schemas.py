@@ -1,6 +1,8 @@
 """Schemas of readings, KPI rows, gauge samples and the landed tables."""
 
 from pyspark.sql.types import (
+    BinaryType,
+    LongType,
     DoubleType,
     IntegerType,
     StringType,
@@ -50,3 +52,26 @@ KPI_LONG_SCHEMA = StructType(
 )
 
 SERIES_KEY = ["job", "instance", "metric", "label_name", "label_value"]
+
+# The reading topic in the shape of Spark's Kafka source.
+MESSAGE_SCHEMA = StructType(
+    [
+        StructField("key", BinaryType(), True),
+        StructField("value", BinaryType(), True),
+        StructField("topic", StringType(), True),
+        StructField("partition", IntegerType(), True),
+        StructField("offset", LongType(), True),
+        StructField("timestamp", TimestampType(), True),
+        StructField("timestampType", IntegerType(), True),
+    ]
+)
+
+# One text line of a KPI sink file.
+KPI_LINE_SCHEMA = StructType(
+    [
+        StructField("path", StringType(), True),
+        StructField("modified", TimestampType(), True),
+        StructField("line_no", IntegerType(), True),
+        StructField("line", StringType(), True),
+    ]
+)

@@ -13,3 +13,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed reading table, as the raw-zone reader yields it."""
     return read_table(spark, tables_dir, "sensor_readings")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, **options) -> DataFrame:
+    """Stream ``<tables_dir>/<name>.parquet`` (and later files of that name) with a fixed schema."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .options(**options)
+        .parquet(tables_dir.rstrip("/"))
+    )
