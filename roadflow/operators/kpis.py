@@ -353,3 +353,18 @@ LAND_RAW_MESSAGES_SQL = """
 SELECT partition, "offset", CAST(CAST("timestamp" AS TIMESTAMP) AS DATE) AS ingest_date, value AS payload
 FROM traffic_messages
 """
+
+
+def _zone_key_sql():
+    from roadflow.operators.sensors import ZONE_KEY_SQL_EXPR
+
+    key = ZONE_KEY_SQL_EXPR.format(col="zone")
+    return f"""
+SELECT {key} AS zone_key, {_W2} AS window_start, {_W2} + INTERVAL '2 minutes' AS window_end,
+       avg(vehicle_count) AS avg_vehicle_count, count(*) AS readings
+FROM {_READINGS_UTC} r WHERE event_time IS NOT NULL AND zone IS NOT NULL
+GROUP BY ALL
+"""
+
+
+TRAFFIC_BY_ZONE_KEY_SQL = _zone_key_sql()

@@ -12,6 +12,7 @@ CASES = [
     (jobs.congestion_by_zone, kpis.CONGESTION_BY_ZONE_SQL),
     (jobs.congested_readings, kpis.CONGESTED_READINGS_SQL),
     (jobs.weighted_speed_by_road, kpis.WEIGHTED_SPEED_BY_ROAD_SQL),
+    (jobs.traffic_by_zone_key, kpis.TRAFFIC_BY_ZONE_KEY_SQL),
     (jobs.traffic_sliding_avg, kpis.TRAFFIC_SLIDING_AVG_SQL),
     (jobs.congestion_grid_with_zeros, kpis.CONGESTION_GRID_WITH_ZEROS_SQL),
     (jobs.open_kpi_windows, kpis.OPEN_KPI_WINDOWS_SQL),
