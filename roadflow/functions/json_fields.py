@@ -1,22 +1,37 @@
-"""Typed reading fields from JSON text, with strict JSON types per field.
-
-A payload is parsed once into a VARIANT. It is a reading only when it is one
-JSON object. Each field is then taken only when its JSON type fits:
-strings for the four labels, integers for ``vehicle_count``, any number for
-the two measures, and for ``event_time`` an ISO 8601 string (UTC when it has
-no offset) or an integer of epoch seconds. Any other type, a missing field or
-JSON null gives null for that field alone.
+"""Typed fields from JSON text, with strict JSON types per field.
+
+A payload is parsed once into a VARIANT. It counts as a record only when it
+is one JSON object. Each field is then taken only when its JSON type fits
+its kind: ``string`` fields need JSON strings, ``int`` fields JSON integers,
+``number`` fields any JSON number, and ``time`` fields an ISO 8601 string
+(UTC without offset) or an integer of epoch seconds. Any other type, a
+missing field or JSON null gives null for that field alone.
+
+``typed_records`` parses in one projection, reads each field's variant and
+type name in the next, and builds the typed row inside a generator. Filters
+written on the typed columns stay above the generator, so the optimizer
+cannot copy the parse into every predicate: each payload is parsed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names of JSON numbers written without fraction or exponent.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
-LABEL_FIELDS = ["sensor_id", "road_type", "zone", "road_id"]
+# The eight reading fields and their JSON kinds.
+READING_FIELDS = {
+    "sensor_id": "string",
+    "road_type": "string",
+    "zone": "string",
+    "road_id": "string",
+    "vehicle_count": "int",
+    "average_speed": "number",
+    "occupancy_rate": "number",
+    "event_time": "time",
+}
 
 
 def parse_variant(text: Column) -> Column:
@@ -29,15 +44,15 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def json_type(v: Column) -> Column:
-    """JSON type of a variant: string, integer, fraction, boolean, null, object or array.
+def json_type_of(type_name: Column) -> Column:
+    """JSON type from a variant type name: string, integer, fraction, boolean, null, object or array.
 
     ``integer`` is a number written without fraction or exponent. Integers too
     large for 64 bits come back as DECIMAL(p,0) with p above 18.
     """
-    t = variant_type(v)
+    t = type_name
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", "string")
         .when(t.isin(_INTEGER_TYPES), "integer")
         .when(t.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"), "integer")
@@ -50,34 +65,65 @@ def json_type(v: Column) -> Column:
     )
 
 
+def json_type(v: Column) -> Column:
+    """JSON type of a variant value."""
+    return json_type_of(variant_type(v))
+
+
 def is_object(v: Column) -> Column:
     """True when the variant holds a JSON object."""
     return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
-def reading_columns(v: Column) -> list[Column]:
-    """The eight reading columns from a parsed object, with per-field type rules."""
-    cols = []
-    for name in LABEL_FIELDS:
-        f = _field(v, name)
-        cols.append(F.when(variant_type(f) == "STRING", F.variant_get(f, "$", "string")).alias(name))
-    f = _field(v, "vehicle_count")
-    cols.append(
-        F.when(variant_type(f).isin(_INTEGER_TYPES), F.try_variant_get(f, "$", "int")).alias("vehicle_count")
+def _typed(value: Column, type_name: Column, kind: str) -> Column:
+    if kind == "string":
+        return F.when(type_name == "STRING", F.variant_get(value, "$", "string"))
+    if kind == "int":
+        return F.when(type_name.isin(_INTEGER_TYPES), F.try_variant_get(value, "$", "int"))
+    if kind == "number":
+        return F.when(json_type_of(type_name).isin("integer", "fraction"), F.try_variant_get(value, "$", "double"))
+    if kind == "time":
+        return (
+            F.when(type_name == "STRING", F.variant_get(value, "$", "string").try_cast("timestamp"))
+            .when(type_name.isin(_INTEGER_TYPES), F.timestamp_seconds(F.try_variant_get(value, "$", "long")))
+        )
+    raise ValueError(f"unknown field kind {kind!r}")
+
+
+_KIND_TYPES = {"string": "string", "int": "int", "number": "double", "time": "timestamp"}
+
+
+def typed_records(
+    df: DataFrame,
+    text: Column,
+    fields: dict[str, str],
+    keep: list[str],
+    non_objects: str = "drop",
+    paths: dict[str, str] | None = None,
+) -> DataFrame:
+    """Parse ``text`` once and return ``keep`` columns plus one typed column per field.
+
+    ``fields`` maps output names to kinds; ``paths`` optionally maps an output
+    name to the JSON field it reads (default: the same name). Payloads that are
+    not JSON objects are dropped (``non_objects="drop"``) or give a row of
+    nulls (``"nulls"``).
+    """
+    paths = paths or {}
+    parsed = df.select(*keep, parse_variant(text).alias("_v"))
+    located = parsed.select(
+        *keep,
+        is_object(F.col("_v")).alias("_obj"),
+        *[F.variant_get(F.col("_v"), f"$.{paths.get(n, n)}", "variant").alias(f"_fv_{n}") for n in fields],
     )
-    for name in ("average_speed", "occupancy_rate"):
-        f = _field(v, name)
-        t = json_type(f)
-        cols.append(F.when(t.isin("integer", "fraction"), F.try_variant_get(f, "$", "double")).alias(name))
-    f = _field(v, "event_time")
-    t = variant_type(f)
-    cols.append(
-        F.when(t == "STRING", F.variant_get(f, "$", "string").try_cast("timestamp"))
-        .when(t.isin(_INTEGER_TYPES), F.timestamp_seconds(F.try_variant_get(f, "$", "long")))
-        .alias("event_time")
+    typed = located.select(
+        *keep, "_obj", *[c for n in fields for c in (F.col(f"_fv_{n}"), variant_type(F.col(f"_fv_{n}")).alias(f"_ft_{n}"))]
     )
-    return cols
+    record = F.struct(*[_typed(F.col(f"_fv_{n}"), F.col(f"_ft_{n}"), k).alias(n) for n, k in fields.items()])
+    if non_objects == "drop":
+        rows = F.when(F.col("_obj"), F.array(record))
+    elif non_objects == "nulls":
+        empty = F.struct(*[F.lit(None).cast(_KIND_TYPES[k]).alias(n) for n, k in fields.items()])
+        rows = F.array(F.when(F.col("_obj"), record).otherwise(empty))
+    else:
+        raise ValueError("non_objects must be 'drop' or 'nulls'")
+    return typed.select(*keep, F.inline(rows))
