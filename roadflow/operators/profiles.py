@@ -182,3 +182,45 @@ SELECT day, rank, road_id, avg_speed, readings FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY avg_speed, road_id)::INTEGER AS rank FROM d
 ) WHERE rank <= 5
 """
+
+
+def zone_speed_flow(readings: DataFrame, band: int = 10) -> DataFrame:
+    """Mean speed and occupancy per district key and vehicle-count band: the speed-flow curve.
+
+    Bands are ``floor(vehicle_count / band) * band``. Readings are reduced per
+    exact spelling and band first; zone keys join on that small result.
+    """
+    from roadflow.functions.zones import zone_key_table
+
+    partial = (
+        readings.where(F.col("zone").isNotNull() & F.col("vehicle_count").isNotNull())
+        .groupBy("zone", (F.floor(F.col("vehicle_count") / F.lit(band)) * F.lit(band)).cast("int").alias("vehicle_band"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum("average_speed").alias("_speed"),
+            F.count("average_speed").alias("_speeds"),
+            F.sum("occupancy_rate").alias("_occ"),
+            F.count("occupancy_rate").alias("_occs"),
+        )
+    )
+    keyed = partial.join(zone_key_table(partial), on="zone").where(F.col("zone_key") != "")
+    return keyed.groupBy("zone_key", "vehicle_band").agg(
+        F.sum("_rows").alias("readings"),
+        F.try_divide(F.sum("_speed"), F.sum("_speeds")).alias("avg_speed"),
+        F.try_divide(F.sum("_occ"), F.sum("_occs")).alias("avg_occupancy"),
+    )
+
+
+def _speed_flow_sql():
+    from roadflow.operators.sensors import ZONE_KEY_SQL_EXPR
+
+    key = ZONE_KEY_SQL_EXPR.format(col="zone")
+    return f"""
+SELECT {key} AS zone_key, (floor(vehicle_count / 10) * 10)::INTEGER AS vehicle_band, count(*) AS readings,
+       avg(average_speed) AS avg_speed, avg(occupancy_rate) AS avg_occupancy
+FROM sensor_readings WHERE zone IS NOT NULL AND vehicle_count IS NOT NULL AND {key} <> ''
+GROUP BY ALL
+"""
+
+
+ZONE_SPEED_FLOW_SQL = _speed_flow_sql()

@@ -166,3 +166,8 @@ def validate_readings_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_readings_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct readings with their copy counts, without writing a table."""
     return quality.dedup_readings(_readings(spark, tables_dir))
+
+
+def zone_speed_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed and occupancy per district and vehicle-count band."""
+    return profiles.zone_speed_flow(_readings(spark, tables_dir))

@@ -35,6 +35,7 @@ CASES = [
     (jobs.dedup_readings_counts, quality.DEDUP_READINGS_SQL),
     (jobs.normalize_zone_names, quality.NORMALIZE_ZONE_NAMES_SQL),
     (jobs.speed_anomalies, stats.SPEED_ANOMALIES_SQL),
+    (jobs.zone_speed_flow, profiles.ZONE_SPEED_FLOW_SQL),
 ]
 
 
