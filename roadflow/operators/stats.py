@@ -15,23 +15,53 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def exact_rank_values(df: DataFrame, keys: list[str], value_col: str, quantiles: dict[str, float]) -> DataFrame:
+def exact_rank_values(
+    df: DataFrame, keys: list[str], value_col: str, quantiles: dict[str, float], accuracy: int = QUANTILE_ACCURACY
+) -> DataFrame:
     """Nearest-rank quantiles per group: the ceil(q * n)-th smallest value (at least the first).
 
-    Values are first counted per (group, value), so repeats cost nothing, then a
-    per-group running count finds each rank. The sort spills to disk rather
-    than holding a group in memory. Returns keys, ``n`` and one column per quantile.
+    Two passes keep a hot group out of any single task:
+
+    1. One partial-combined aggregate per group gives ``n`` and sketch values
+       at ``q - d`` and ``q + d`` (``d`` three times the sketch's rank error),
+       so the exact answer lies between them.
+    2. Rows are counted below the lower bound, and only the few values between
+       the bounds (about ``6 n / accuracy`` of a group) are ranked exactly.
+
+    Returns keys, ``n`` and one column per quantile.
     """
-    counted = df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy(*keys)
-    running = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(group))
-    aggs = []
-    for name, q in quantiles.items():
-        target = F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1))
-        hit = (F.col("_cum") >= target) & ((F.col("_cum") - F.col("_c")) < target)
-        aggs.append(F.max(F.when(hit, F.col(value_col))).alias(name))
-    return ranked.groupBy(*keys).agg(F.max("_n").alias("n"), *aggs)
+    x = F.col("_x")
+    values = df.where(F.col(value_col).isNotNull()).select(*keys, F.col(value_col).alias("_x"))
+    delta = 3.0 / accuracy
+    names = list(quantiles)
+    points = []
+    for q in quantiles.values():
+        points += [max(0.0, q - delta), min(1.0, q + delta)]
+    bounds = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", points, accuracy).alias("_bounds")
+    )
+    lows = [F.col("_bounds")[2 * i] for i in range(len(names))]
+    highs = [F.col("_bounds")[2 * i + 1] for i in range(len(names))]
+    located = values.join(bounds, on=keys, how="inner")
+    below = located.groupBy(*keys).agg(*[F.count_if(x < lows[i]).alias(f"_below{i}") for i in range(len(names))])
+    tags = F.array(*[F.when((x >= lows[i]) & (x <= highs[i]), F.lit(i)) for i in range(len(names))])
+    candidates = (
+        located.select(*keys, x, F.explode(tags).alias("_q"))
+        .where(F.col("_q").isNotNull())
+        .groupBy(*keys, "_q", "_x")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    running = Window.partitionBy(*keys, "_q").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = candidates.withColumn("_cum", F.sum("_c").over(running)).join(bounds.select(*keys, "n"), on=keys).join(
+        below, on=keys
+    )
+    picks = []
+    for i, (name, q) in enumerate(quantiles.items()):
+        target = F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1)) - F.col(f"_below{i}")
+        hit = (F.col("_q") == i) & (F.col("_cum") >= target) & ((F.col("_cum") - F.col("_c")) < target)
+        picks.append(F.max(F.when(hit, x)).alias(name))
+    chosen = ranked.groupBy(*keys).agg(*picks)
+    return bounds.select(*keys, "n").join(chosen, on=keys, how="left")
 
 
 def distinct_sensors_approx(readings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
