@@ -28,12 +28,16 @@ def zone_key_of(zone: str | None) -> str | None:
     return _SEPARATOR_RUN.sub(" ", unicodedata.normalize("NFC", zone).lower()).strip()
 
 
-@F.pandas_udf(StringType())
-def zone_key(zones: pd.Series) -> pd.Series:
-    """Arrow-batched zone key of a string column."""
+def _zone_keys(zones: pd.Series) -> pd.Series:
     return zones.map(zone_key_of, na_action="ignore")
 
 
+# Arrow-batched zone key of a string column. Marked non-deterministic only so
+# the optimizer evaluates it once where it is written, instead of copying it
+# into every filter pushed below it.
+zone_key = F.pandas_udf(_zone_keys, StringType()).asNondeterministic()
+
+
 def zone_key_table(df: DataFrame, zone_col: str = "zone", key_col: str = "zone_key") -> DataFrame:
     """One row per distinct non-null spelling in ``zone_col`` with its key."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import duration_seconds, seconds_between, utc_floor
-from roadflow.operators.gauges import gauge_time_series, latest_gauges
+from roadflow.operators.gauges import gauge_time_series, latest_gauges, merge_same_time
 
 VEHICLES = "traffic_vehicle_count"
 SPEED = "traffic_road_speed"
@@ -89,7 +89,7 @@ _ALERT_KEYS = ["job", "instance", "label_value"]
 
 
 def _alert_samples(samples: DataFrame, warning: float, critical: float) -> DataFrame:
-    merged = _metric(samples, CONGESTION).groupBy(*_ALERT_KEYS, "ts").agg(F.max("value").alias("value"))
+    merged = merge_same_time(_metric(samples, CONGESTION), _ALERT_KEYS)
     state = F.when(F.isnan("value"), "stale").otherwise(severity("value", warning, critical))
     return merged.withColumn("state", state)
 

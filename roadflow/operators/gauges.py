@@ -17,8 +17,13 @@ from roadflow.schemas import SERIES_KEY
 
 
 def merge_same_time(samples: DataFrame, keys: list[str] = SERIES_KEY) -> DataFrame:
-    """One sample per series and time: NaN wins, else the greatest value."""
-    return samples.groupBy(*keys, "ts").agg(F.max("value").alias("value"))
+    """One sample per series and time: NaN wins, else the greatest value.
+
+    Rows are hash-partitioned by series once; the merge and any later
+    per-series aggregate or window reuse that partitioning, so the job
+    shuffles once. A series holds one sample per scrape, bounded by time.
+    """
+    return samples.repartition(*keys).groupBy(*keys, "ts").agg(F.max("value").alias("value"))
 
 
 def table_end(samples: DataFrame) -> Column:
