@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.stats import QUANTILE_ACCURACY, exact_rank_values
-from roadflow.session import use_utc, work_path
+from roadflow.session import cut_lineage, use_utc, work_path
 from roadflow.sources import messages as msg
 from roadflow.sources import raw_zone
 from roadflow.sources.tables import read_readings, read_table
@@ -53,7 +53,7 @@ def message_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact send-delay count, median, 95th percentile and maximum per hour."""
-    lags = msg.send_lags(_messages(spark, tables_dir))
+    lags = cut_lineage(msg.send_lags(_messages(spark, tables_dir)))
     ranks = exact_rank_values(lags, ["hour_start"], "lag_seconds", {"p50_seconds": 0.5, "p95_seconds": 0.95})
     maxima = lags.groupBy("hour_start").agg(F.max("lag_seconds").alias("max_seconds"))
     return ranks.join(maxima, on="hour_start").select(
@@ -76,8 +76,10 @@ def ingest_lag_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy:
 
 def sensor_clock_skew(spark: SparkSession, tables_dir: str, limit_s: float = 1800.0) -> DataFrame:
     """Per sensor, the lower median of event time minus send time, flagged beyond half an hour."""
-    offsets = msg.timed_messages(_messages(spark, tables_dir)).where(F.col("sensor_id").isNotNull()).select(
-        "sensor_id", seconds_between("timestamp", "event_time").alias("offset_seconds")
+    offsets = cut_lineage(
+        msg.timed_messages(_messages(spark, tables_dir))
+        .where(F.col("sensor_id").isNotNull())
+        .select("sensor_id", seconds_between("timestamp", "event_time").alias("offset_seconds"))
     )
     med = exact_rank_values(offsets, ["sensor_id"], "offset_seconds", {"median_offset_seconds": 0.5})
     return med.select(

@@ -42,3 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/roadflow/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a costly input (parsed JSON) feeds several passes: later
+    passes read the checkpointed rows instead of parsing again, and a lost
+    executor recomputes from the checkpoint rather than from the source.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/roadflow/rdd")
+    return df.checkpoint(eager=True)
