@@ -123,8 +123,12 @@ def test_newest_file_and_hidden_names(spark):
     assert sorted(r.zone for r in read_raw_zone(files).collect()) == ["new", "new2"]
 
 
+def _t(h, m):
+    return f"2026-01-14T{h:02d}:{m:02d}:00.000Z"
+
+
 def _kpi_lines(spark):
-    t = lambda h, m: f"2026-01-14T{h:02d}:{m:02d}:00.000Z"
+    t = _t
     a = [json.dumps({"zone": "Nord", "window_end": t(10, 2), "avg_vehicle_count": 42.5}),
          json.dumps({"zone": "Sud", "window_end": t(10, 2), "avg_vehicle_count": 20.0})]
     b = [json.dumps({"zone": "Nord", "window_end": t(10, 6), "avg_vehicle_count": 60.0}),
