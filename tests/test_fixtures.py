@@ -202,3 +202,31 @@ def test_gauge_thresholds(spark):
     assert [r.value for r in dashboards.slow_roads(samples).collect()] == [29.9]
     alerts = sorted((r.value, r.severity) for r in dashboards.congestion_alerts(samples).collect())
     assert alerts == [(11.0, "warning"), (19.0, "warning"), (20.0, "critical")]
+
+
+def test_raw_zone_directory_batch_and_stream_agree(spark):
+    root = tempfile.mkdtemp(prefix="raw-zone-")
+    for day, rows in (("2026-01-14", STEPS[0]), ("2026-01-15", STEPS[2] + STEPS[4])):
+        os.makedirs(f"{root}/ingest_date={day}")
+        for i, r in enumerate(rows):
+            with open(f"{root}/ingest_date={day}/{i}.json", "w") as fh:
+                fh.write(_line(*r))
+    with open(f"{root}/ingest_date=2026-01-14/_SUCCESS", "w") as fh:
+        fh.write("")
+    from roadflow.sources.raw_zone import read_raw_readings
+
+    batch = read_raw_readings(spark, root, streaming=False)
+    assert batch.count() == 5
+    work = tempfile.mkdtemp(prefix="raw-zone-out-")
+    query = (
+        read_raw_readings(spark, root)
+        .writeStream.format("parquet")
+        .option("path", f"{work}/out")
+        .option("checkpointLocation", f"{work}/ckpt")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    from tests.compare import spark_rows
+
+    assert spark_rows(spark.read.parquet(f"{work}/out")) == spark_rows(batch)
