@@ -63,3 +63,40 @@ def _episode_sql():
 
 
 CONGESTION_EPISODES_SQL, SLOW_ROAD_EPISODES_SQL = _episode_sql()
+
+
+def zone_congestion_onset(readings: DataFrame, window: str = "2 minutes", threshold: float = 70.0) -> DataFrame:
+    """First and last congested window of each district per UTC day, with the weekday.
+
+    Districts are zone keys, so spelling variants count together. Congestion
+    counts are reduced per exact spelling and window before the key join.
+    """
+    from roadflow.functions.times import utc_date, utc_weekday
+    from roadflow.functions.zones import zone_key_table
+
+    rows = congestion_by_zone(readings.where(F.col("zone").isNotNull()), window, threshold)
+    keyed = rows.join(zone_key_table(rows), on="zone").where(F.col("zone_key") != "")
+    return keyed.groupBy("zone_key", utc_date("window_start").alias("day")).agg(
+        F.first(utc_weekday("window_start")).alias("weekday"),
+        F.min("window_start").alias("first_congested"),
+        F.max("window_end").alias("last_congested"),
+        F.count(F.lit(1)).alias("congested_windows"),
+        F.sum("congestion_events").alias("congestion_events"),
+    )
+
+
+def _onset_sql():
+    from roadflow.operators.kpis import CONGESTION_BY_ZONE_SQL
+    from roadflow.operators.sensors import ZONE_KEY_SQL_EXPR
+
+    key = ZONE_KEY_SQL_EXPR.format(col="zone")
+    return f"""
+SELECT {key} AS zone_key, CAST(window_start AS DATE) AS day, CAST(isodow(window_start) AS INTEGER) AS weekday,
+       min(window_start) AS first_congested, max(window_end) AS last_congested, count(*) AS congested_windows,
+       sum(congestion_events)::BIGINT AS congestion_events
+FROM ({CONGESTION_BY_ZONE_SQL}) c WHERE zone IS NOT NULL AND {key} <> ''
+GROUP BY {key}, CAST(window_start AS DATE), isodow(window_start)
+"""
+
+
+ZONE_CONGESTION_ONSET_SQL = _onset_sql()

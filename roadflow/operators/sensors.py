@@ -137,3 +137,51 @@ DISTINCT_SENSORS_BY_ZONE_HOUR_SQL = f"""
 SELECT zone, date_trunc('hour', event_time) AS hour_start, count(DISTINCT sensor_id) AS sensors, count(*) AS readings
 FROM {_R} r WHERE event_time IS NOT NULL GROUP BY ALL
 """
+
+
+def sensor_reading_rate_drift(readings: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Hourly readings of each sensor against its usual rate for that hour of day.
+
+    The usual rate for (sensor, hour of day) is the sensor's readings in that
+    hour of day over all days divided by the number of UTC days on which the
+    sensor reported at all. ``status`` is 'low' below ``low`` times the usual
+    rate, 'high' above ``high`` times it, else 'normal'. All steps are
+    partial-combined aggregates; no window or per-sensor task is needed.
+    """
+    from roadflow.functions.times import utc_date, utc_hour
+
+    timed = _timed_sensors(readings)
+    hourly = timed.groupBy("sensor_id", utc_hour_start("event_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings")
+    )
+    days = timed.groupBy("sensor_id").agg(F.count_distinct(utc_date("event_time")).alias("_days"))
+    by_hod = hourly.groupBy("sensor_id", utc_hour("hour_start").alias("_hod")).agg(F.sum("readings").alias("_total"))
+    usual = by_hod.join(days, on="sensor_id").select(
+        "sensor_id", "_hod", (F.col("_total") / F.col("_days")).alias("usual_readings")
+    )
+    ratio = F.col("readings") / F.col("usual_readings")
+    return (
+        hourly.withColumn("_hod", utc_hour("hour_start"))
+        .join(usual, on=["sensor_id", "_hod"])
+        .select(
+            "sensor_id",
+            "hour_start",
+            "readings",
+            "usual_readings",
+            ratio.alias("ratio"),
+            F.when(ratio < F.lit(low), "low").when(ratio > F.lit(high), "high").otherwise("normal").alias("status"),
+        )
+    )
+
+
+SENSOR_READING_RATE_DRIFT_SQL = f"""
+WITH r AS (SELECT * FROM {_R} x WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL),
+h AS (SELECT sensor_id, date_trunc('hour', event_time) AS hour_start, count(*) AS readings FROM r GROUP BY ALL),
+d AS (SELECT sensor_id, count(DISTINCT CAST(event_time AS DATE)) AS days FROM r GROUP BY sensor_id),
+u AS (SELECT h.sensor_id, hour(hour_start) AS hod, sum(readings) / any_value(d.days) AS usual_readings
+      FROM h JOIN d USING (sensor_id) GROUP BY ALL)
+SELECT h.sensor_id, h.hour_start, h.readings, u.usual_readings, h.readings / u.usual_readings AS ratio,
+       CASE WHEN h.readings / u.usual_readings < 0.5 THEN 'low' WHEN h.readings / u.usual_readings > 2 THEN 'high'
+            ELSE 'normal' END AS status
+FROM h JOIN u ON h.sensor_id = u.sensor_id AND hour(h.hour_start) = u.hod
+"""

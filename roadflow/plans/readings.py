@@ -171,3 +171,13 @@ def dedup_readings_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_speed_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean speed and occupancy per district and vehicle-count band."""
     return profiles.zone_speed_flow(_readings(spark, tables_dir))
+
+
+def sensor_reading_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly readings per sensor against its usual rate for that hour of day."""
+    return sensors.sensor_reading_rate_drift(_readings(spark, tables_dir))
+
+
+def zone_congestion_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last congested window per district and day."""
+    return episodes.zone_congestion_onset(_readings(spark, tables_dir))

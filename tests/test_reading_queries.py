@@ -36,6 +36,8 @@ CASES = [
     (jobs.normalize_zone_names, quality.NORMALIZE_ZONE_NAMES_SQL),
     (jobs.speed_anomalies, stats.SPEED_ANOMALIES_SQL),
     (jobs.zone_speed_flow, profiles.ZONE_SPEED_FLOW_SQL),
+    (jobs.sensor_reading_rate_drift, sensors.SENSOR_READING_RATE_DRIFT_SQL),
+    (jobs.zone_congestion_onset, episodes.ZONE_CONGESTION_ONSET_SQL),
 ]
 
 
