@@ -77,16 +77,27 @@ def start_kpi_streams(
     delay: str = DELAY,
     clock: str = "congested",
 ) -> list[StreamingQuery]:
-    """Start the three KPI queries, each with its own sink, checkpoint, state and watermark."""
-    return [
-        write_kpi(
-            stream_windowed_kpi(stream, kpi, window, delay, clock),
-            f"{out_root}/{kpi}",
-            f"{checkpoint_root}/{kpi}",
-            trigger,
-        )
-        for kpi in KPIS
-    ]
+    """Start the three KPI queries, each with its own sink, checkpoint, state and watermark.
+
+    If one fails to start, the ones already started are stopped before the
+    error is raised, so no query is left running alone.
+    """
+    started: list[StreamingQuery] = []
+    try:
+        for kpi in KPIS:
+            started.append(
+                write_kpi(
+                    stream_windowed_kpi(stream, kpi, window, delay, clock),
+                    f"{out_root}/{kpi}",
+                    f"{checkpoint_root}/{kpi}",
+                    trigger,
+                )
+            )
+    except Exception:
+        for q in started:
+            q.stop()
+        raise
+    return started
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:

@@ -230,3 +230,45 @@ def test_raw_zone_directory_batch_and_stream_agree(spark):
     from tests.compare import spark_rows
 
     assert spark_rows(spark.read.parquet(f"{work}/out")) == spark_rows(batch)
+
+
+def test_failed_kpi_query_stops_the_job(spark):
+    from roadflow.sources.raw_zone import read_raw_readings
+    from roadflow.streaming.kpi_streams import run_pipeline
+
+    root = tempfile.mkdtemp(prefix="pipeline-fail-")
+    os.makedirs(f"{root}/raw")
+    with open(f"{root}/raw/a.json", "w") as fh:
+        fh.write(_line("Nord", 10, 80, "10:00:00") + "\n")
+    os.makedirs(f"{root}/out")
+    # A plain file where one KPI's sink directory should be makes that query fail.
+    with open(f"{root}/out/speed_by_road", "w") as fh:
+        fh.write("not a directory")
+    with pytest.raises(Exception):
+        run_pipeline(spark, read_raw_readings(spark, f"{root}/raw"), f"{root}/out", f"{root}/ckpt", trigger="1 second")
+    assert spark.streams.active == []
+
+
+def test_stream_starts_on_an_empty_partitioned_zone(spark):
+    from roadflow.sources.raw_zone import read_raw_readings
+
+    root = tempfile.mkdtemp(prefix="cold-start-")
+    os.makedirs(f"{root}/raw")
+
+    def drain():
+        query = (
+            read_raw_readings(spark, f"{root}/raw")
+            .writeStream.format("parquet")
+            .option("path", f"{root}/out")
+            .option("checkpointLocation", f"{root}/ckpt")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    drain()
+    os.makedirs(f"{root}/raw/ingest_date=2026-01-14")
+    with open(f"{root}/raw/ingest_date=2026-01-14/a.json", "w") as fh:
+        fh.write(_line("Nord", 10, 80, "10:00:00") + "\n")
+    drain()
+    assert [r.zone for r in spark.read.parquet(f"{root}/out").collect()] == ["Nord"]
