@@ -4,7 +4,8 @@ A payload is parsed once into a VARIANT. It counts as a record only when it
 is one JSON object. Each field is then taken only when its JSON type fits
 its kind: ``string`` fields need JSON strings, ``int`` fields JSON integers,
 ``number`` fields any JSON number, and ``time`` fields an ISO 8601 string
-(UTC without offset) or an integer of epoch seconds. Any other type, a
+(UTC without offset, whatever the session time zone) or an integer of epoch
+seconds. Any other type, a
 missing field or JSON null gives null for that field alone.
 
 ``typed_records`` parses in one projection, reads each field's variant and
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.times import iso_to_utc
+
 # Variant type names of JSON numbers written without fraction or exponent.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -84,7 +87,7 @@ def _typed(value: Column, type_name: Column, kind: str) -> Column:
         return F.when(json_type_of(type_name).isin("integer", "fraction"), F.try_variant_get(value, "$", "double"))
     if kind == "time":
         return (
-            F.when(type_name == "STRING", F.variant_get(value, "$", "string").try_cast("timestamp"))
+            F.when(type_name == "STRING", iso_to_utc(F.variant_get(value, "$", "string")))
             .when(type_name.isin(_INTEGER_TYPES), F.timestamp_seconds(F.try_variant_get(value, "$", "long")))
         )
     raise ValueError(f"unknown field kind {kind!r}")

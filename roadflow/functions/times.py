@@ -65,3 +65,29 @@ def utc_weekday(c) -> Column:
 def seconds_between(earlier, later) -> Column:
     """``later - earlier`` in seconds as a double, exact to the microsecond."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
+
+
+# An ISO 8601 time that names its zone: a trailing zone letter or id (Z, UTC,
+# Europe/Paris) or a numeric offset after the time of day.
+_ZONED = r"([A-Za-z]\s*$)|([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?\s*[+-][0-9]{2}(:?[0-9]{2})?\s*$)"
+
+
+def iso_to_utc(text) -> Column:
+    """Parse an ISO 8601 string to a timestamp; a time without a zone is UTC.
+
+    Strings naming a zone or offset convert to UTC from it. Zone-less strings
+    are read as wall-clock time and rebuilt in UTC from their fields, so the
+    result never depends on the session time zone. Unparseable text gives null.
+    """
+    s = _col(text)
+    local = s.try_cast("timestamp_ntz")
+    as_utc = F.make_timestamp(
+        F.year(local),
+        F.month(local),
+        F.dayofmonth(local),
+        F.hour(local),
+        F.minute(local),
+        F.date_part(F.lit("SECOND"), local),
+        F.lit("UTC"),
+    )
+    return F.when(s.rlike(_ZONED), s.try_cast("timestamp")).otherwise(as_utc)

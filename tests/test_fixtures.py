@@ -272,3 +272,23 @@ def test_stream_starts_on_an_empty_partitioned_zone(spark):
         fh.write(_line("Nord", 10, 80, "10:00:00") + "\n")
     drain()
     assert [r.zone for r in spark.read.parquet(f"{root}/out").collect()] == ["Nord"]
+
+
+def test_times_without_offset_are_utc_in_any_session_zone(spark):
+    from roadflow.functions.times import iso_to_utc
+
+    rows = [("2026-01-14T10:30:00",), ("2026-01-14T10:30:00.123456",), ("2026-01-14 10:30:00",), ("2026-01-14",),
+            ("2026-01-14T11:30:00+01:00",), ("2026-01-14T10:30:00Z",), ("soon",), ("",)]
+    df = spark.createDataFrame(rows, "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([r[0] for r in df.select(F.unix_micros(iso_to_utc("s"))).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert results[0][:6] == [1768386600000000, 1768386600123456, 1768386600000000, 1768348800000000,
+                              1768386600000000, 1768386600000000]
+    assert results[0][6:] == [None, None]
