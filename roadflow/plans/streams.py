@@ -15,6 +15,7 @@ from roadflow.operators import kpis, quality
 from roadflow.schemas import KPI_LINE_SCHEMA, MESSAGE_SCHEMA, READING_COLUMNS
 from roadflow.session import use_utc, work_path
 from roadflow.sources.tables import read_readings, stream_table
+from roadflow.sources.versions import new_version
 from roadflow.streaming import gauges as live
 from roadflow.streaming import ingest
 from roadflow.streaming.kpi_streams import (
@@ -110,32 +111,44 @@ def land_raw_messages(spark: SparkSession, tables_dir: str, work_dir: str | None
 def backfill_kpi_tables(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Recompute the three KPI tables in batch over every window and write them as JSON Lines.
 
-    A rerun overwrites the earlier output. Returns the written tables in long form.
+    Each table is written as a new version below ``<out_root>/<kpi>``; a
+    rerun's version replaces the earlier one for readers (``latest_version``).
+    Returns the written tables in long form.
     """
     use_utc(spark)
     readings = read_readings(spark, tables_dir)
     out_root = out_root or work_path(spark, "kpi_backfill")
-    kpis.traffic_by_zone(readings).write.mode("overwrite").json(f"{out_root}/traffic_by_zone")
-    kpis.speed_by_road(readings).write.mode("overwrite").json(f"{out_root}/speed_by_road")
-    kpis.congestion_by_zone(readings).write.mode("overwrite").json(f"{out_root}/congestion_by_zone")
-    return read_kpi_sinks_long(spark, out_root)
+    written = {}
+    for kpi, build in (
+        ("traffic_by_zone", kpis.traffic_by_zone),
+        ("speed_by_road", kpis.speed_by_road),
+        ("congestion_by_zone", kpis.congestion_by_zone),
+    ):
+        written[kpi] = new_version(f"{out_root}/{kpi}")
+        build(readings).write.json(written[kpi])
+    return kpis.kpi_long(*(read_kpi_sink(spark, written[k], k) for k in written))
 
 
 def validate_readings(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Write clean readings and a quarantine with the first failed rule; return both labelled."""
+    """Write clean readings and a quarantine with the first failed rule; return both labelled.
+
+    Both tables get a new version per run below ``<out_root>/clean`` and
+    ``<out_root>/quarantine``.
+    """
     use_utc(spark)
     labelled = quality.validate_readings(read_readings(spark, tables_dir))
     out_root = out_root or work_path(spark, "validated_readings")
-    labelled.where("valid").write.mode("overwrite").parquet(f"{out_root}/clean")
-    labelled.where("NOT valid").write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    clean_path, quarantine_path = new_version(f"{out_root}/clean"), new_version(f"{out_root}/quarantine")
+    labelled.where("valid").write.parquet(clean_path)
+    labelled.where("NOT valid").write.parquet(quarantine_path)
     columns = [*READING_COLUMNS, "valid", "reason"]
-    clean = spark.read.parquet(f"{out_root}/clean").select(*columns)
-    return clean.unionByName(spark.read.parquet(f"{out_root}/quarantine").select(*columns))
+    clean = spark.read.parquet(clean_path).select(*columns)
+    return clean.unionByName(spark.read.parquet(quarantine_path).select(*columns))
 
 
 def dedup_readings(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write one row per distinct reading with its copy count; return the written table."""
+    """Write one row per distinct reading with its copy count (a new version per run); return it."""
     use_utc(spark)
-    out_path = out_path or work_path(spark, "deduplicated_readings")
-    quality.dedup_readings(read_readings(spark, tables_dir)).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path).select(*READING_COLUMNS, "copies")
+    version = new_version(out_path or work_path(spark, "deduplicated_readings"))
+    quality.dedup_readings(read_readings(spark, tables_dir)).write.parquet(version)
+    return spark.read.parquet(version).select(*READING_COLUMNS, "copies")

@@ -10,6 +10,7 @@ from roadflow.session import cut_lineage, use_utc, work_path
 from roadflow.sources import messages as msg
 from roadflow.sources import raw_zone
 from roadflow.sources.tables import read_readings, read_table
+from roadflow.sources.versions import new_version
 from roadflow.functions.times import seconds_between
 
 
@@ -103,14 +104,16 @@ def read_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_raw_zone(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the raw zone as a typed table partitioned by event date, quarantining rows without time.
 
-    Writes ``<out_dir>/readings`` (partitioned by event_date) and
-    ``<out_dir>/quarantine``, replacing earlier output, and returns the typed table.
+    Writes a new version of ``<out_dir>/readings`` (partitioned by
+    event_date) and of ``<out_dir>/quarantine`` (with source path); a rerun's
+    versions replace the earlier ones for readers. Returns the typed table.
     """
     typed, quarantine = raw_zone.compact_rows(_raw(spark, tables_dir))
     out_dir = out_dir or work_path(spark, "raw_zone_compacted")
-    typed.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/readings")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/readings").select(*typed.columns)
+    readings_path = new_version(f"{out_dir}/readings")
+    typed.write.partitionBy("event_date").parquet(readings_path)
+    quarantine.write.parquet(new_version(f"{out_dir}/quarantine"))
+    return spark.read.parquet(readings_path).select(*typed.columns)
 
 
 def raw_file_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:

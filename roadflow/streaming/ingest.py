@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.functions.times import utc_date
 from roadflow.schemas import READING_COLUMNS
 from roadflow.sources.messages import consume_messages, quarantine_bad_messages
+from roadflow.sources.versions import is_committed
 
 
 def raw_archive_rows(messages: DataFrame) -> DataFrame:
@@ -41,18 +42,18 @@ def consume_to_tables(
 ) -> StreamingQuery:
     """Parse the topic into a readings table and a quarantine of non-object payloads, in one query.
 
-    Each micro-batch writes both tables; the batch id makes a replayed batch
-    overwrite its own earlier attempt, so a restart neither loses nor repeats rows.
+    Each micro-batch writes both tables into a folder named by its batch id.
+    A batch replayed after a restart skips a table whose folder it already
+    committed, so a restart neither loses nor repeats rows.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.persist()
-        consume_messages(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{readings_path}/batch_id={batch_id}"
-        )
-        quarantine_bad_messages(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch_id={batch_id}"
-        )
+        for build, root in ((consume_messages, readings_path), (quarantine_bad_messages, quarantine_path)):
+            target = f"{root}/batch_id={batch_id}"
+            if not is_committed(spark, target):
+                build(batch).write.mode("append").parquet(target)
         batch.unpersist()
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

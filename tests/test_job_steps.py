@@ -38,16 +38,23 @@ def test_exporter_rewrites_the_gauge_table_each_refresh(spark):
         fh.write('{"zone":"Nord","window_start":"2026-01-14T10:00:00.000Z","window_end":"2026-01-14T10:02:00.000Z","avg_vehicle_count":12.0}\n')
     out = f"{root}/gauges"
     sinks.run_exporter(spark, root, out, interval_s=0.1, refreshes=1)
-    assert [(r.label_value, r.value) for r in spark.read.parquet(out).collect()] == [("Nord", 12.0)]
+    assert [(r.label_value, r.value) for r in sinks.current_exported_gauges(spark, out).collect()] == [("Nord", 12.0)]
     with open(f"{root}/traffic_by_zone/part-1.json", "w") as fh:
         fh.write('{"zone":"Nord","window_start":"2026-01-14T10:02:00.000Z","window_end":"2026-01-14T10:04:00.000Z","avg_vehicle_count":30.0}\n')
-    sinks.run_exporter(spark, root, out, interval_s=0.1, refreshes=2)
-    current = spark.read.parquet(out).collect()
+    sinks.run_exporter(spark, root, out, interval_s=0.1, refreshes=3)
+    current = sinks.current_exported_gauges(spark, out).collect()
     assert [(r.label_value, r.value) for r in current] == [("Nord", 30.0)]
     assert current[0].ts.strftime("%H:%M") == "10:04"
+    # The first run's snapshot stays; the second run kept only its own last two.
+    assert len([p for p in os.listdir(out) if p.startswith("v")]) == 3
 
 
-def test_backfill_rerun_replaces_output(spark, sf001):
+def test_backfill_rerun_replaces_output_without_deleting(spark, sf001):
+    from roadflow.sources.versions import latest_version
+
     out = work_path(spark, "backfill")
     first = streams.backfill_kpi_tables(spark, sf001, out_root=out).count()
     assert streams.backfill_kpi_tables(spark, sf001, out_root=out).count() == first
+    newest = latest_version(spark, f"{out}/traffic_by_zone")
+    assert newest is not None and len(os.listdir(f"{out}/traffic_by_zone")) == 2
+    assert spark.read.json(newest).count() == spark.read.json(newest).distinct().count()
