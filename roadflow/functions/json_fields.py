@@ -112,10 +112,13 @@ def typed_records(
     nulls (``"nulls"``).
     """
     paths = paths or {}
-    parsed = df.select(*keep, parse_variant(text).alias("_v"))
+    # A parsed document whose text opens with a brace is an object; testing the
+    # prefix avoids walking a large object just to learn its type.
+    parsed = df.select(*keep, parse_variant(text).alias("_v"), text.rlike(r"^\s*\{").alias("_brace"))
+    obj = F.col("_v").isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))
     located = parsed.select(
         *keep,
-        is_object(F.col("_v")).alias("_obj"),
+        obj.alias("_obj"),
         *[F.variant_get(F.col("_v"), f"$.{paths.get(n, n)}", "variant").alias(f"_fv_{n}") for n in fields],
     )
     typed = located.select(
