@@ -292,3 +292,11 @@ def test_times_without_offset_are_utc_in_any_session_zone(spark):
     assert results[0][:6] == [1768386600000000, 1768386600123456, 1768386600000000, 1768348800000000,
                               1768386600000000, 1768386600000000]
     assert results[0][6:] == [None, None]
+
+
+def test_missing_or_empty_kpi_directory_gives_no_rows(spark):
+    root = tempfile.mkdtemp(prefix="kpi-empty-")
+    os.makedirs(f"{root}/traffic_by_zone/_spark_metadata")
+    for path in (f"{root}/does-not-exist", root):
+        lines = kpi_sink.kpi_lines_from_dir(spark, path)
+        assert kpi_sink.read_kpi_lines(lines).count() == 0
