@@ -147,3 +147,53 @@ SELECT r.sensor_id, r.road_id, r.event_time, r.average_speed, b.baseline_mean, b
 FROM r JOIN b USING (road_id, h)
 WHERE b.n >= 30 AND b.baseline_std > 0 AND abs(r.average_speed - b.baseline_mean) > 3 * b.baseline_std
 """
+
+
+# Night hours (UTC) whose speeds define a road's free-flow speed.
+NIGHT_HOURS = (0, 5)
+
+
+def road_travel_time_index(readings: DataFrame, night_hours=NIGHT_HOURS, free_flow_quantile: float = 0.85) -> DataFrame:
+    """Per road and UTC hour: mean speed against the road's free-flow speed.
+
+    The free-flow speed is the exact nearest-rank ``free_flow_quantile`` of the
+    road's speeds in the night hours (bounds inclusive) over all days; the
+    travel-time index is free-flow speed over the hour's mean speed (null when
+    either is missing or the mean is zero). 1.0 means free flow; 2.0 means
+    trips take twice as long.
+    """
+    from roadflow.functions.times import utc_hour_start
+
+    timed = readings.where(
+        F.col("road_id").isNotNull() & F.col("event_time").isNotNull() & F.col("average_speed").isNotNull()
+    )
+    lo, hi = night_hours
+    night = timed.where(utc_hour("event_time").between(lo, hi)).select("road_id", "average_speed")
+    free_flow = exact_rank_values(night, ["road_id"], "average_speed", {"free_flow_speed": free_flow_quantile}).select(
+        "road_id", "free_flow_speed"
+    )
+    hourly = timed.groupBy("road_id", utc_hour_start("event_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("average_speed").alias("avg_speed")
+    )
+    return hourly.join(free_flow, on="road_id", how="left").select(
+        "road_id",
+        "hour_start",
+        "readings",
+        "avg_speed",
+        "free_flow_speed",
+        F.try_divide(F.col("free_flow_speed"), F.when(F.col("avg_speed") != 0, F.col("avg_speed"))).alias(
+            "travel_time_index"
+        ),
+    )
+
+
+ROAD_TRAVEL_TIME_INDEX_SQL = f"""
+WITH r AS (SELECT * FROM {_R} x WHERE road_id IS NOT NULL AND event_time IS NOT NULL AND average_speed IS NOT NULL),
+f AS (SELECT road_id, quantile_disc(average_speed, 0.85) AS free_flow_speed FROM r
+      WHERE hour(event_time) BETWEEN 0 AND 5 GROUP BY road_id),
+h AS (SELECT road_id, date_trunc('hour', event_time) AS hour_start, count(*) AS readings, avg(average_speed) AS avg_speed
+      FROM r GROUP BY ALL)
+SELECT h.road_id, h.hour_start, h.readings, h.avg_speed, f.free_flow_speed,
+       CASE WHEN h.avg_speed = 0 THEN NULL ELSE f.free_flow_speed / h.avg_speed END AS travel_time_index
+FROM h LEFT JOIN f ON h.road_id = f.road_id
+"""

@@ -181,3 +181,8 @@ def sensor_reading_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame
 def zone_congestion_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last congested window per district and day."""
     return episodes.zone_congestion_onset(_readings(spark, tables_dir))
+
+
+def road_travel_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean speed per road against its night-time free-flow speed."""
+    return stats.road_travel_time_index(_readings(spark, tables_dir))

@@ -38,6 +38,7 @@ CASES = [
     (jobs.zone_speed_flow, profiles.ZONE_SPEED_FLOW_SQL),
     (jobs.sensor_reading_rate_drift, sensors.SENSOR_READING_RATE_DRIFT_SQL),
     (jobs.zone_congestion_onset, episodes.ZONE_CONGESTION_ONSET_SQL),
+    (jobs.road_travel_time_index, stats.ROAD_TRAVEL_TIME_INDEX_SQL),
 ]
 
 
