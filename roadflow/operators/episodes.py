@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.kpis import CONGESTION_THRESHOLD, WINDOW, congestion_by_zone, speed_by_road
@@ -100,3 +100,106 @@ GROUP BY {key}, CAST(window_start AS DATE), isodow(window_start)
 
 
 ZONE_CONGESTION_ONSET_SQL = _onset_sql()
+
+
+def district_windows(readings: DataFrame, window: str = "2 minutes") -> DataFrame:
+    """Readings, mean speed and mean occupancy per district key and window.
+
+    Sums and counts are taken per exact spelling and window first, then merged
+    per key after joining the small key table.
+    """
+    from roadflow.functions.zones import zone_key_table
+
+    partial = (
+        readings.where(F.col("event_time").isNotNull() & F.col("zone").isNotNull())
+        .groupBy("zone", F.window("event_time", window).alias("window"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum("average_speed").alias("_speed"),
+            F.count("average_speed").alias("_speeds"),
+            F.sum("occupancy_rate").alias("_occ"),
+            F.count("occupancy_rate").alias("_occs"),
+        )
+    )
+    keyed = partial.join(zone_key_table(partial), on="zone").where(F.col("zone_key") != "")
+    return keyed.groupBy("zone_key", "window").agg(
+        F.sum("_rows").alias("readings"),
+        F.try_divide(F.sum("_speed"), F.sum("_speeds")).alias("avg_speed"),
+        F.try_divide(F.sum("_occ"), F.sum("_occs")).alias("avg_occupancy"),
+    ).select(
+        "zone_key",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "readings",
+        "avg_speed",
+        "avg_occupancy",
+    )
+
+
+def zone_incident_candidates(
+    readings: DataFrame,
+    lookback: str = "10 minutes",
+    speed_ratio: float = 0.7,
+    occupancy_jump: float = 20.0,
+    min_windows: int = 3,
+) -> DataFrame:
+    """District windows whose speed drops and occupancy jumps against the preceding windows.
+
+    The baseline is the mean of the district's window means over the
+    ``lookback`` before the window (at least ``min_windows`` windows with a
+    speed). A window is a candidate when its mean speed is below
+    ``speed_ratio`` times the baseline speed and its mean occupancy exceeds
+    the baseline occupancy by more than ``occupancy_jump`` points. The range
+    window runs per district over window rows, bounded by the time span.
+    """
+    from roadflow.functions.times import MICROS_PER_SECOND, duration_seconds
+
+    rows = district_windows(readings)
+    back = duration_seconds(lookback) * MICROS_PER_SECOND
+    frame = Window.partitionBy("zone_key").orderBy(F.unix_micros("window_start")).rangeBetween(-back, -1)
+    with_base = (
+        rows.withColumn("baseline_speed", F.avg("avg_speed").over(frame))
+        .withColumn("baseline_occupancy", F.avg("avg_occupancy").over(frame))
+        .withColumn("_n", F.count("avg_speed").over(frame))
+    )
+    return with_base.where(
+        (F.col("_n") >= min_windows)
+        & (F.col("avg_speed") < F.lit(speed_ratio) * F.col("baseline_speed"))
+        & (F.col("avg_occupancy") > F.col("baseline_occupancy") + F.lit(occupancy_jump))
+    ).select(
+        "zone_key",
+        "window_start",
+        "window_end",
+        "readings",
+        "avg_speed",
+        "baseline_speed",
+        "avg_occupancy",
+        "baseline_occupancy",
+    )
+
+
+def _incident_sql():
+    from roadflow.operators.kpis import _READINGS_UTC, _W2
+    from roadflow.operators.sensors import ZONE_KEY_SQL_EXPR
+
+    key = ZONE_KEY_SQL_EXPR.format(col="zone")
+    return f"""
+WITH w AS (
+  SELECT {key} AS zone_key, {_W2} AS window_start, count(*) AS readings,
+         avg(average_speed) AS avg_speed, avg(occupancy_rate) AS avg_occupancy
+  FROM {_READINGS_UTC} r WHERE event_time IS NOT NULL AND zone IS NOT NULL AND {key} <> ''
+  GROUP BY ALL
+), b AS (
+  SELECT *,
+    avg(avg_speed) OVER f AS baseline_speed, avg(avg_occupancy) OVER f AS baseline_occupancy, count(avg_speed) OVER f AS n
+  FROM w
+  WINDOW f AS (PARTITION BY zone_key ORDER BY window_start
+               RANGE BETWEEN INTERVAL 10 MINUTES PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT zone_key, window_start, window_start + INTERVAL '2 minutes' AS window_end, readings, avg_speed, baseline_speed,
+       avg_occupancy, baseline_occupancy
+FROM b WHERE n >= 3 AND avg_speed < 0.7 * baseline_speed AND avg_occupancy > baseline_occupancy + 20
+"""
+
+
+ZONE_INCIDENT_CANDIDATES_SQL = _incident_sql()

@@ -186,3 +186,8 @@ def zone_congestion_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def road_travel_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly mean speed per road against its night-time free-flow speed."""
     return stats.road_travel_time_index(_readings(spark, tables_dir))
+
+
+def zone_incident_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District windows with a sudden speed drop and occupancy jump."""
+    return episodes.zone_incident_candidates(_readings(spark, tables_dir))

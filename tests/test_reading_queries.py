@@ -39,6 +39,7 @@ CASES = [
     (jobs.sensor_reading_rate_drift, sensors.SENSOR_READING_RATE_DRIFT_SQL),
     (jobs.zone_congestion_onset, episodes.ZONE_CONGESTION_ONSET_SQL),
     (jobs.road_travel_time_index, stats.ROAD_TRAVEL_TIME_INDEX_SQL),
+    (jobs.zone_incident_candidates, episodes.ZONE_INCIDENT_CANDIDATES_SQL),
 ]
 
 
