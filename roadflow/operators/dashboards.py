@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import duration_seconds, seconds_between, utc_floor
-from roadflow.operators.gauges import gauge_time_series, latest_gauges, merge_same_time
+from roadflow.operators.gauges import latest_gauges, merge_same_time
 
 VEHICLES = "traffic_vehicle_count"
 SPEED = "traffic_road_speed"
@@ -80,11 +80,6 @@ def zone_traffic_status(series: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_series(samples: DataFrame, step: str = "15 seconds") -> DataFrame:
-    """The gauge history the tick-based panels read."""
-    return gauge_time_series(samples, step)
-
-
 _ALERT_KEYS = ["job", "instance", "label_value"]
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import duration_seconds, utc_date, utc_floor
+from roadflow.functions.times import duration_seconds, utc_floor
 from roadflow.functions.zones import zone_key_table
 
 CONGESTION_THRESHOLD = 70.0
@@ -231,11 +231,6 @@ def open_kpi_windows(
     )
 
 
-def daily_zone_days(readings: DataFrame) -> DataFrame:
-    """Distinct (zone, UTC date) pairs with readings; a helper for day grids."""
-    return readings.where(F.col("event_time").isNotNull()).select("zone", utc_date("event_time").alias("day")).distinct()
-
-
 # Reference SQL (DuckDB, over the landed tables as views) for the exact KPIs.
 _READINGS_UTC = (
     "(SELECT * REPLACE (CAST(event_time AS TIMESTAMP) AS event_time) FROM sensor_readings)"
