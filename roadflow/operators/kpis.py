@@ -58,8 +58,8 @@ def congestion_by_zone(
     """Congested readings per zone and window; windows without any have no row.
 
     ``clock`` only matters on a watermarked stream. ``"congested"`` filters
-    first, so only congested readings move event time forward, as the original
-    job does. ``"all"`` counts with ``count_if`` over every reading and then
+    first, so only congested readings move event time forward (the long-standing
+    behaviour of the congestion stream). ``"all"`` counts with ``count_if`` over every reading and then
     keeps positive counts, so quiet periods still close windows. Both give the
     same rows in batch.
     """
