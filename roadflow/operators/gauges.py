@@ -103,17 +103,25 @@ def gauge_hourly_rollup(samples: DataFrame, keys: list[str] = SERIES_KEY) -> Dat
     """Hourly min, max, mean and last value of every series over non-NaN samples.
 
     Exact repeated rows count once. Rows are hash-partitioned once by series
-    and hour; the de-duplication and the rollup both reuse that partitioning.
+    and hour; the de-duplication, a merge per timestamp and the rollup all
+    reuse that partitioning as hash aggregates (the last value is the
+    greatest value at the newest time).
     """
     hour = utc_hour_start("ts").alias("hour_start")
     good = samples.where(~F.isnan("value")).select(*keys, "ts", "value", hour)
     distinct_rows = good.repartition(*keys, "hour_start").distinct()
-    return distinct_rows.groupBy(*keys, "hour_start").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("avg_value"),
-        F.max(F.struct("ts", "value")).getField("value").alias("last_value"),
+    per_ts = distinct_rows.groupBy(*keys, "hour_start", "ts").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("value").alias("_sum"),
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+    )
+    return per_ts.groupBy(*keys, "hour_start").agg(
+        F.sum("_n").alias("samples"),
+        F.min("_min").alias("min_value"),
+        F.max("_max").alias("max_value"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_value"),
+        F.max_by("_max", "ts").alias("last_value"),
     )
 
 
