@@ -14,6 +14,7 @@ VARIANTS = [
     "Vieux  -  Port ",
     "vieux--port",
     "VIEUX\tPORT",
+    "vieux\u00a0port",
 ]
 
 
