@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import kpis, quality
 from roadflow.schemas import KPI_LINE_SCHEMA, MESSAGE_SCHEMA, READING_COLUMNS
-from roadflow.session import use_utc, work_path
+from roadflow.session import stream_state_partitions, use_utc, work_path
 from roadflow.sources.tables import read_readings, stream_table
 from roadflow.sources.versions import new_version
 from roadflow.streaming import gauges as live
@@ -32,12 +32,13 @@ from roadflow.streaming.kpi_streams import (
 def _single_kpi_stream(spark: SparkSession, tables_dir: str, kpi: str, clock: str, work_dir: str | None) -> DataFrame:
     use_utc(spark)
     work_dir = work_dir or work_path(spark, f"{kpi}_stream")
-    query = write_kpi(
-        stream_windowed_kpi(reading_stream(spark, tables_dir), kpi, clock=clock),
-        f"{work_dir}/out",
-        f"{work_dir}/checkpoint",
-        trigger=None,
-    )
+    with stream_state_partitions(spark):
+        query = write_kpi(
+            stream_windowed_kpi(reading_stream(spark, tables_dir), kpi, clock=clock),
+            f"{work_dir}/out",
+            f"{work_dir}/checkpoint",
+            trigger=None,
+        )
     await_all(spark, [query])
     return read_kpi_sink(spark, f"{work_dir}/out", kpi)
 
@@ -66,7 +67,10 @@ def traffic_kpi_streams(spark: SparkSession, tables_dir: str, work_dir: str | No
     """The three KPI streams over the reading stream, in long form once drained."""
     use_utc(spark)
     work_dir = work_dir or work_path(spark, "kpi_streams")
-    queries = start_kpi_streams(reading_stream(spark, tables_dir), f"{work_dir}/out", f"{work_dir}/checkpoints", trigger=None)
+    with stream_state_partitions(spark):
+        queries = start_kpi_streams(
+            reading_stream(spark, tables_dir), f"{work_dir}/out", f"{work_dir}/checkpoints", trigger=None
+        )
     await_all(spark, queries)
     return read_kpi_sinks_long(spark, f"{work_dir}/out")
 
@@ -75,15 +79,16 @@ def dedup_readings_stream(spark: SparkSession, tables_dir: str, work_dir: str |
     """Distinct readings from the reading stream, de-duplication state bounded by a 2-minute watermark."""
     use_utc(spark)
     work_dir = work_dir or work_path(spark, "dedup_stream")
-    query = (
-        ingest.dedup_stream(reading_stream(spark, tables_dir))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{work_dir}/out")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with stream_state_partitions(spark):
+        query = (
+            ingest.dedup_stream(reading_stream(spark, tables_dir))
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", f"{work_dir}/out")
+            .option("checkpointLocation", f"{work_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     await_all(spark, [query])
     return spark.read.parquet(f"{work_dir}/out").select(*READING_COLUMNS)
 
@@ -93,7 +98,8 @@ def live_gauges(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
     use_utc(spark)
     work_dir = work_dir or work_path(spark, "live_gauges")
     lines = stream_table(spark, tables_dir, "kpi_lines", KPI_LINE_SCHEMA)
-    query = live.serve_live_gauges(lines, f"{work_dir}/serving", f"{work_dir}/checkpoint", available_now=True)
+    with stream_state_partitions(spark):
+        query = live.serve_live_gauges(lines, f"{work_dir}/serving", f"{work_dir}/checkpoint", available_now=True)
     await_all(spark, [query])
     return live.current_gauges(spark, f"{work_dir}/serving")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,23 @@ def cut_lineage(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/roadflow/rdd")
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def stream_state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries with state sized to the cluster's cores.
+
+    A stream fixes its shuffle and state partition count in its checkpoint
+    at its first start. Queries started inside this block use ``partitions``
+    (default: the cluster's default parallelism) instead of the session's
+    batch setting; each query keeps its own copy of the conf, so the session
+    value is restored on leaving the block. Resumed checkpoints keep the count
+    they were created with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
