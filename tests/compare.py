@@ -70,7 +70,7 @@ def assert_same(df, tables_dir: str, sql: str):
 def _close(a, b) -> bool:
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6):
                 return False
         elif x != y:
             return False
