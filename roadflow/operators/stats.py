@@ -11,8 +11,12 @@ from roadflow.functions.times import utc_date, utc_hour
 # Relative standard deviation for HyperLogLog++ sketches: 1% keeps every
 # estimate well inside a 10% error bound.
 DISTINCT_RSD = 0.01
-# Accuracy of Greenwald-Khanna quantile sketches: rank error at most 1/10000.
+# Accuracy of the quantile sketches that bound exact percentiles: rank error
+# at most 1/10000, so few values lie between the bounds.
 QUANTILE_ACCURACY = 10_000
+# Accuracy of reported sketch percentiles: rank error at most 1/1000, a tenth
+# of the 1% the reports allow, with a tenth of the sketch memory.
+SKETCH_ACCURACY = 1_000
 
 
 def exact_rank_values(
@@ -76,7 +80,7 @@ def distinct_sensors_approx(readings: DataFrame, rsd: float = DISTINCT_RSD) -> D
     )
 
 
-def speed_percentiles_by_road(readings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def speed_percentiles_by_road(readings: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Per road and UTC day: readings and sketch-based median and 90th percentile speed."""
     q = F.percentile_approx("average_speed", [0.5, 0.9], accuracy)
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators.stats import QUANTILE_ACCURACY, exact_rank_values
+from roadflow.operators.stats import SKETCH_ACCURACY, exact_rank_values
 from roadflow.session import cut_lineage, use_utc, work_path
 from roadflow.sources import messages as msg
 from roadflow.sources import raw_zone
@@ -62,7 +62,7 @@ def ingest_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_lag_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def ingest_lag_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Sketch-based send-delay percentiles per hour with exact counts."""
     lags = msg.send_lags(_messages(spark, tables_dir))
     q = F.percentile_approx("lag_seconds", [0.5, 0.95, 0.99], accuracy)
