@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.llm.repeated_passages import chunks
+from roadflow.llm.text import chunks
 
 TEXT_BITS, PAGE_BITS = 12, 10
 

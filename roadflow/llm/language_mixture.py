@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.llm.text import text_bytes
+from roadflow.llm.text import chunks
 
 BITS = 16  # trigrams are counted in 2^16 bins
 #: Letters in lower case; bytes of other alphabets as they are; all else a gap between words.
@@ -32,9 +32,8 @@ class LanguageModel:
     log_likelihood: np.ndarray  # a row for each bin, a column for each language
 
 
-def word_trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trigram bins at every byte of the column's words, where the words start, and each word's row."""
-    data, starts = text_bytes(column)
+def word_trigrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trigram bins at every byte of the texts' words, where the words start, and each word's text."""
     folded = FOLD[data]
     letter = folded != 32
     before = np.concatenate([[False], letter[:-1]]) if len(letter) else letter
@@ -69,10 +68,11 @@ def fit(docs: DataFrame, text: str, lang: str, max_rows: int = 40_000) -> Langua
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), 1 << BITS), np.int64)
         for batch in batches:
-            bins, words, rows = word_trigrams(batch["text"])
             label = np.array([languages.index(x) for x in batch["lang"].to_pylist()], np.int64)
-            of = np.repeat(label[rows], np.diff(np.append(words, len(bins))))
-            counts += np.bincount((of << BITS) | bins, minlength=counts.size).reshape(counts.shape)
+            for row, data, starts in chunks(batch["text"]):
+                bins, words, rows = word_trigrams(data, starts)
+                of = np.repeat(label[row + rows], np.diff(np.append(words, len(bins))))
+                counts += np.bincount((of << BITS) | bins, minlength=counts.size).reshape(counts.shape)
         lang_id, bin_id = np.nonzero(counts)
         yield pa.RecordBatch.from_pydict({"lang_id": lang_id, "bin": bin_id, "n": counts[lang_id, bin_id]})
 
@@ -95,14 +95,14 @@ def shares(likelihood: np.ndarray, words: np.ndarray, share: np.ndarray, rounds:
     return share, np.add.reduceat(np.log(total[:, 0]), words)
 
 
-def mixtures(model: LanguageModel, column: pa.Array, penalty: float, temper: float = 0.5) -> np.ndarray:
+def mixtures(model: LanguageModel, data: np.ndarray, starts: np.ndarray, penalty: float, temper: float = 0.5) -> np.ndarray:
     """The language shares of each text, zero for languages outside its set, all zero without letters.
 
     ``temper`` scales log-likelihoods, since neighbouring trigrams overlap; ``penalty`` is what each
     language costs, in units of the logarithm of the number of words.
     """
-    out = np.zeros((len(column), len(model.languages)))
-    bins, begins, rows = word_trigrams(column)
+    out = np.zeros((len(starts) - 1, len(model.languages)))
+    bins, begins, rows = word_trigrams(data, starts)
     if not len(begins) or not model.languages:
         return out
     logs = np.add.reduceat(model.log_likelihood[bins], begins, axis=0) * temper
@@ -142,7 +142,8 @@ def identify(docs: DataFrame, text: str, model: LanguageModel, penalty: float =
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            found = mixtures(model, batch.column(at), penalty)
+            parts = [mixtures(model, data, starts, penalty) for _, data, starts in chunks(batch.column(at))]
+            found = np.concatenate(parts) if parts else np.zeros((0, len(model.languages)))
             score = found.max(1, initial=0)
             top = np.where(score > 0, found.argmax(1) if found.shape[1] else 0, len(model.languages))
             for i, t in enumerate(batch.column(at).to_pylist()):

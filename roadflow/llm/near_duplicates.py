@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.llm.components import components
-from roadflow.llm.text import BASE, SpanHasher, mix, powers, text_bytes
+from roadflow.llm.text import BASE, SpanHasher, chunks, mix, powers
 
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -36,8 +36,11 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
     A shorter text is one shingle, a text without words has none.
     """
-    data, starts = text_bytes(column)
-    data = LOWER[data]
+    for _, data, starts in chunks(column):
+        yield from _shingle_sets(LOWER[data], starts, words)
+
+
+def _shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.ndarray]:
     inside = ~SPACE[data]
     fresh = inside.copy()
     fresh[1:] &= ~inside[:-1]

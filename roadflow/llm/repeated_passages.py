@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.suffix_array import permuted_prefixes, suffix_array
-from roadflow.llm.text import SpanHasher, text_bytes
+from roadflow.llm.text import SpanHasher, chunks, text_bytes
 
-#: Bytes that are hashed and searched at once (whole documents, so more if one is longer), and bytes of a shard.
-CHUNK, SHARD = 1 << 18, 2_000_000
+#: Bytes of a shard.
+SHARD = 2_000_000
 #: Low bits of a hash give way to the position, counted down, to find the rightmost of equal ones.
 POSITION = np.uint64((1 << 31) - 1)
 
@@ -57,16 +57,6 @@ def stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nda
     return first, last, hasher(anchor, anchor + gram).view(np.int64), content.view(np.int64)
 
 
-def chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of whole documents of about CHUNK bytes: the first row, the bytes, and each document's start."""
-    data, starts = text_bytes(column)
-    row = 0
-    while row < len(column):
-        end = max(row + 1, int(np.searchsorted(starts, starts[row] + CHUNK, "right")) - 1)
-        yield row, data[starts[row] : starts[end]], starts[row : end + 1] - starts[row]
-        row = end
-
-
 def repeated_starts(parts: list[bytes], length: int) -> list[np.ndarray]:
     """In each part, where strings of ``length`` bytes start that also start elsewhere in these parts."""
     sizes = np.array([len(p) for p in parts])

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+#: Bytes worked on at once (whole texts, so more if one is longer): their arrays fit a cache.
+CHUNK = 1 << 18
 #: Odd, so that its powers are invertible modulo 2^64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -24,6 +28,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
+def chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of whole documents of about CHUNK bytes: the first row, the bytes, and each document's start."""
+    data, starts = text_bytes(column)
+    row = 0
+    while row < len(column):
+        end = max(row + 1, int(np.searchsorted(starts, starts[row] + CHUNK, "right")) - 1)
+        yield row, data[starts[row] : starts[end]], starts[row : end + 1] - starts[row]
+        row = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
