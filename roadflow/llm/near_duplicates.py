@@ -171,7 +171,8 @@ def near_duplicates(docs: DataFrame, text: str, key: str, words: int = 5, percen
     least = least_matches(percent / 100, miss, bands * BAND_ROWS)
     signed = signatures(docs, text, key, words, bands).checkpoint()
     same = ["one", "two", "n"]
-    classes = signed.where("n > 0").groupBy(same).agg(F.min("key").alias("rep"))
+    # Written out, so that the join below has a shuffle on either side and a large group of copies can be split.
+    classes = signed.where("n > 0").groupBy(same).agg(F.min("key").alias("rep")).checkpoint()
     members = signed.select("key", *same).join(classes, same, "left").select("key", "n", F.coalesce("rep", "key").alias("rep")).checkpoint()
 
     # Candidates: whatever shares a band with others, gathered into groups by way of the band's smallest key.
