@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.llm.text import chunks
+from roadflow.llm.text import chunks, small_batches
 
 TEXT_BITS, PAGE_BITS = 12, 10
 
@@ -151,7 +151,7 @@ def score(docs: DataFrame, text: str, page: list[str], model: QualityModel | Non
     model all scores are null. Columns of these names are replaced.
     """
     added = ["quality", "text_quality", "page_quality"]
-    kept = docs.select(*[c for c in docs.columns if c not in added])
+    kept = small_batches(docs).select(*[c for c in docs.columns if c not in added])
     if model is None:
         return kept.select("*", *[F.lit(None).cast("double").alias(c) for c in added])
     schema = T.StructType([*kept.schema, *[T.StructField(c, T.DoubleType()) for c in added]])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.llm.text import chunks
+from roadflow.llm.text import chunks, small_batches
 
 BITS = 16  # trigrams are counted in 2^16 bins
 #: Letters in lower case; bytes of other alphabets as they are; all else a gap between words.
@@ -55,7 +55,7 @@ def fit(docs: DataFrame, text: str, lang: str, max_rows: int = 40_000) -> Langua
     Rows without label or text are left out. Counts are summed in Spark; at most 2^16 for
     each language reach the driver.
     """
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    labelled = small_batches(docs).where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
@@ -132,7 +132,7 @@ def identify(docs: DataFrame, text: str, model: LanguageModel, penalty: float =
     null or has no letter, or a model without languages, gives ``und``, 0 and an empty
     mixture. Columns of these names are replaced; the others stay.
     """
-    kept = docs.select(*[c for c in docs.columns if c not in ("lang_pred", "score", "mixture")])
+    kept = small_batches(docs).select(*[c for c in docs.columns if c not in ("lang_pred", "score", "mixture")])
     mixture = T.MapType(T.StringType(), T.DoubleType())
     schema = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("mixture", mixture)])
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadflow.llm.text import small_batches
 from roadflow.llm.tokenizer import WordEncoder, worker_encoder
 
 
@@ -143,9 +144,9 @@ def mapped(path: str) -> Lexicon:
 
 
 def frequent_words(docs: DataFrame, text: str, tokenizer: str, size: int, max_chars: int = 64) -> DataFrame:
-    """The ``size`` most frequent words of all texts (ties: in byte order), with their counts.
+    """The most frequent words of all texts with their counts: those above a count that ``size`` words at most reach.
 
-    Words over ``max_chars`` are left to merging. Counts are summed in each task before the shuffle.
+    Words that occur once or have over ``max_chars`` characters are left to merging. Counts are summed in each task before the shuffle.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -158,8 +159,15 @@ def frequent_words(docs: DataFrame, text: str, tokenizer: str, size: int, max_ch
             words = [w for w in counts if len(w) <= max_chars]
             yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "n": pa.array([counts[w] for w in words], pa.int64())})
 
-    counted = docs.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return counted.orderBy(F.desc("n"), "word").limit(size)
+    counted = docs.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").checkpoint()
+    # A top-k sort would send that many rows of every partition to the driver; the counts of counts are few.
+    least, total = 1 << 62, 0
+    for r in sorted(counted.groupBy("n").agg(F.count("*").alias("words")).collect(), reverse=True):
+        total += r.words
+        if total > size:
+            break
+        least = r.n
+    return counted.where(F.col("n") >= least)
 
 
 def build_lexicon(docs: DataFrame, text: str, tokenizer: str, size: int = 50_000) -> str:
@@ -183,7 +191,7 @@ def encode(docs: DataFrame, text: str, tokenizer: str, lexicon: str) -> DataFram
     A null or empty text has no ids and decodes to the empty string. Columns
     of ``docs`` named ``ids`` or ``decoded`` are replaced; its text column is left out.
     """
-    kept = docs.select(text, *[c for c in docs.columns if c not in (text, "ids", "decoded")])
+    kept = small_batches(docs).select(text, *[c for c in docs.columns if c not in (text, "ids", "decoded")])
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
     schema = T.StructType([*kept.schema[1:], T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
@@ -194,7 +202,7 @@ def encode(docs: DataFrame, text: str, tokenizer: str, lexicon: str) -> DataFram
         for i, b in encoder.bytes_of.items():
             parts[i] = b
         for batch in batches:
-            ids = [encoder.encode(t or "") for t in batch.column(0).to_pylist()]
+            ids = list(encoder.encode_all(batch.column(0).to_pylist()))
             decoded = [b"".join(parts[np.frombuffer(i, "<u4")]).decode("utf-8", "replace") for i in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=schema.names)
 

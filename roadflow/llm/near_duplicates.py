@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.llm.components import components
-from roadflow.llm.text import BASE, SpanHasher, chunks, mix, powers
+from roadflow.llm.text import BASE, SpanHasher, chunks, mix, powers, small_batches
 
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, text: str, key: str, words: int = 5, percen
     reach. Documents without words (null and empty texts too) have no shingle and stand alone.
     ``miss`` bounds the chance of missing a link at the threshold, in the search and in each comparison.
     """
-    bands = band_count(percent / 100, miss)
+    docs, bands = small_batches(docs), band_count(percent / 100, miss)
     bands += -bands % (BATCH // 2)  # so that signatures are whole batches
     least = least_matches(percent / 100, miss, bands * BAND_ROWS)
     signed = signatures(docs, text, key, words, bands).checkpoint()

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from roadflow.llm.text import small_batches
 from roadflow.llm.tokenizer import worker_encoder
 
 #: Costs in tokens of a cut at a sentence's end and within a sentence (at a document's end: none).
@@ -69,7 +70,7 @@ def pack(docs: DataFrame, text: str, key: str, tokenizer: str, size: int = 1024,
     ``sequence_id`` and ``offset`` (the piece's place in its sequence, without gaps).
     Repeated rows and keys are packed as rows of their own; other columns are left out.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    spec = small_batches(docs).sparkSession.sparkContext.broadcast(tokenizer)
     out = T.StructType(
         [docs.schema[key]]
         + [T.StructField("start", T.LongType()), T.StructField("tokens", T.BinaryType())]
@@ -115,7 +116,7 @@ def pack(docs: DataFrame, text: str, key: str, tokenizer: str, size: int = 1024,
             if not batch.num_rows:
                 continue
             close = np.array([end_id], "<u4").tobytes()
-            new = [encoder.encode(t or "") + close for t in batch[text].to_pylist()]
+            new = [ids_ + close for ids_ in encoder.encode_all(batch[text].to_pylist())]
             n = np.fromiter((len(b) // 4 for b in new), np.int64, len(new))
             ids = np.concatenate([ids, np.frombuffer(b"".join(new), "<u4")])
             keys = batch[key] if keys is None else pa.concat_arrays([keys, batch[key]])

@@ -10,6 +10,7 @@ a suffix array and its common prefixes show which strings occur again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.suffix_array import permuted_prefixes, suffix_array
-from roadflow.llm.text import SpanHasher, chunks, text_bytes
+from roadflow.llm.text import SpanHasher, chunks, small_batches, text_bytes
 
 #: Bytes of a shard.
 SHARD = 2_000_000
@@ -80,13 +81,19 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     stretch = "anchor long, content long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # copies within a batch are summed before the shuffle
-            keys = batch["key"].to_numpy()
+        found: list[tuple[np.ndarray, ...]] = []
+        for batch in chain(batches, [None]):  # copies are summed before the shuffle, about a million stretches at a time
+            if batch is not None:
+                keys = batch["key"].to_numpy()
+                for row, data, starts in chunks(batch["text"]):
+                    first, last, anchor, content = stretches(data, starts, length)
+                    found.append((anchor, content, keys[row + np.searchsorted(starts, first, "right") - 1], last - first + length))
+                if sum(len(x[0]) for x in found) < 1_000_000:
+                    continue
+            if not found:
+                continue
+            anchor, content, key, size = (np.concatenate(x) for x in zip(*found))
             found = []
-            for row, data, starts in chunks(batch["text"]):
-                first, last, anchor, content = stretches(data, starts, length)
-                found.append((anchor, content, keys[row + np.searchsorted(starts, first, "right") - 1], last - first + length))
-            anchor, content, key, size = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 4
             order = np.lexsort((key, content, anchor))
             anchor, content = anchor[order], content[order]
             fresh = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])])[: len(anchor)])
@@ -166,7 +173,7 @@ def remove_repeats(docs: DataFrame, text: str, key: str, length: int = 200, as_t
     names are replaced.
     """
     added = ("kept", "n_bytes", "n_removed", "removed")
-    docs = docs.select(*[c for c in docs.columns if c not in added])
+    docs = small_batches(docs).select(*[c for c in docs.columns if c not in added])
     runs_of = repeated_runs(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), length)
     joined = docs.join(runs_of.select(F.col("key").alias("_key"), F.col("runs").alias("_runs")), docs[key] == F.col("_key"), "left").drop("_key")
     ranges = "array<struct<start:long,end:long>>"

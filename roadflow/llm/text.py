@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes worked on at once (whole texts, so more if one is longer): their arrays fit a cache.
 CHUNK = 1 << 18
@@ -14,6 +15,12 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """Have the session hand texts to Python workers in batches of 8 MB, so that workers stay small."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows as one array, and where each row starts (one more entry than rows).
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -77,16 +78,23 @@ class WordEncoder:
         for word, ids in zip(new, found):
             self.memo[word] = np.array(merge(word), "<u4").tobytes() if ids is None else ids
 
-    def encode(self, text: str) -> bytes:
-        words = self.words(text)
-        if words is None:
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if new := [w for w in set(words) if w not in self.memo]:
-            if len(self.memo) > self.memo_words:
+    def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text (null: empty); new words are learnt for many texts at a time."""
+        for at in range(0, len(texts), 256):
+            part = [t or "" for t in texts[at : at + 256]]
+            split = [self.words(t) for t in part]
+            met = set().union(*filter(None, split))
+            new = met - self.memo.keys()
+            if len(self.memo) + len(new) > self.memo_words:
                 self.memo.clear()
-                new = list(set(words))
-            self.learn(new)
-        return b"".join(map(self.memo.__getitem__, words))
+                new = met
+            if new:
+                self.learn(list(new))
+            for text, words in zip(part, split):
+                if words is None:
+                    yield np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                else:
+                    yield b"".join(map(self.memo.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
