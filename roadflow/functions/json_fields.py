@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import iso_to_utc
+from roadflow.functions.times import iso_to_utc, seconds_to_utc
 
 # Variant type names of JSON numbers written without fraction or exponent.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -39,7 +39,10 @@ READING_FIELDS = {
 
 def parse_variant(text: Column) -> Column:
     """The payload as a VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    # The parser stops at the end of the first value; an end mark shows whether more text follows it.
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    whole = (F.try_variant_get(marked, "$[1]", "string") == "#end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(marked, "$[0]", "variant"))
 
 
 def variant_type(v: Column) -> Column:
@@ -88,7 +91,7 @@ def _typed(value: Column, type_name: Column, kind: str) -> Column:
     if kind == "time":
         return (
             F.when(type_name == "STRING", iso_to_utc(F.variant_get(value, "$", "string")))
-            .when(type_name.isin(_INTEGER_TYPES), F.timestamp_seconds(F.try_variant_get(value, "$", "long")))
+            .when(type_name.isin(_INTEGER_TYPES), seconds_to_utc(F.try_variant_get(value, "$", "long")))
         )
     raise ValueError(f"unknown field kind {kind!r}")
 

@@ -72,6 +72,15 @@ def seconds_between(earlier, later) -> Column:
 _ZONED = r"([A-Za-z]\s*$)|([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?\s*[+-][0-9]{2}(:?[0-9]{2})?\s*$)"
 
 
+_DATED = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+
+
+def seconds_to_utc(seconds) -> Column:
+    """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
+    s = _col(seconds)
+    return F.when(s.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(s))
+
+
 def iso_to_utc(text) -> Column:
     """Parse an ISO 8601 string to a timestamp; a time without a zone is UTC.
 
@@ -90,4 +99,5 @@ def iso_to_utc(text) -> Column:
         F.date_part(F.lit("SECOND"), local),
         F.lit("UTC"),
     )
-    return F.when(s.rlike(_ZONED), s.try_cast("timestamp")).otherwise(as_utc)
+    # A time of day alone would be read as today's.
+    return F.when(s.rlike(_DATED), F.when(s.rlike(_ZONED), s.try_cast("timestamp")).otherwise(as_utc))

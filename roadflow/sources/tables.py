@@ -16,10 +16,9 @@ def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, **options) -> DataFrame:
-    """Stream ``<tables_dir>/<name>.parquet`` (and later files of that name) with a fixed schema."""
+    """Stream ``<tables_dir>/<name>.parquet`` (a file or a folder of files) with a fixed schema."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .options(**options)
-        .parquet(tables_dir.rstrip("/"))
+        .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")  # a pattern, since a stream takes no path of a single file
     )

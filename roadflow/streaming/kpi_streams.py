@@ -116,7 +116,8 @@ def run_pipeline(spark: SparkSession, stream: DataFrame, out_root: str, checkpoi
     """Keep the three KPI tables current until one query fails, which stops the job."""
     queries = start_kpi_streams(stream, out_root, checkpoint_root, trigger)
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):  # only these: other queries of the session may have ended
+            queries[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:
