@@ -92,13 +92,12 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     logarithm of the longest chain.
     """
     linked = link_replies(messages).checkpoint()
-    # Each message points ``depth`` replies up, to ``up``; done when that is a first message.
-    chains = linked.select("id", F.coalesce("parent", "id").alias("up"), F.col("parent").isNotNull().cast("int").alias("depth")).checkpoint()
-    while True:
-        above = chains.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        moved = chains.join(above, "up").select("id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth")).checkpoint()
-        before, after = (c.agg(F.sum("depth")).first()[0] for c in (chains, moved))
-        chains = moved
-        if before == after:
-            break
+    # Each message points ``depth`` replies up, to ``up``; it is done when that is a first message.
+    first = F.col("parent").isNull()
+    chains = linked.select("id", F.coalesce("parent", "id").alias("up"), F.when(first, 0).otherwise(1).alias("depth"), first.alias("done")).checkpoint()
+    while not chains.where("not done").isEmpty():
+        above = chains.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("done").alias("top"))
+        moved = chains.where("not done").join(above, "up")
+        moved = moved.select("id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("top").alias("done"))
+        chains = chains.where("done").unionByName(moved).checkpoint()
     return linked.join(chains, "id").select(F.col("up").alias("conversation"), "depth", "id", "parent", "thread", "sent", "text")
