@@ -205,5 +205,6 @@ def encode(docs: DataFrame, text: str, tokenizer: str, lexicon: str) -> DataFram
             ids = list(encoder.encode_all(batch.column(0).to_pylist()))
             decoded = [b"".join(parts[np.frombuffer(i, "<u4")]).decode("utf-8", "replace") for i in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=schema.names)
+        encoder.memo.clear()
 
     return kept.mapInArrow(run, schema)

@@ -122,6 +122,7 @@ def pack(docs: DataFrame, text: str, key: str, tokenizer: str, size: int = 1024,
             keys = batch[key] if keys is None else pa.concat_arrays([keys, batch[key]])
             starts, totals, lengths = np.concatenate([starts, np.zeros(len(n), np.int64)]), np.concatenate([totals, n]), np.concatenate([lengths, n])
             yield emit(False)
+        encoder.memo.clear()
         if len(ids):
             yield emit(True)
 

@@ -12,7 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -43,7 +43,6 @@ class WordEncoder:
 
     def __init__(self, spec: str, known=None, memo_words: int = 300_000):
         import tiktoken
-        from tokenizers import Tokenizer
 
         parsed = json.loads(spec)
         vocab = parsed["model"]["vocab"]
@@ -58,11 +57,19 @@ class WordEncoder:
         self.special = re.compile("|".join(map(re.escape, special))) if special else re.compile("(?!)")
         ranks = {self.bytes_of[i]: i for t, i in vocab.items() if t not in special}
         self.merge = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self.library = Tokenizer.from_str(spec)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.spec = spec
         self.known, self.memo_words, self.memo = known, memo_words, {}
 
+    @cached_property
+    def library(self):
+        """The library's own tokenizer, loaded once a text needs it."""
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(self.spec)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def words(self, text: str) -> list[str] | None:
         """The text's words, or None if the plain split does not hold for it."""
         try:
@@ -99,5 +106,5 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def worker_encoder(spec: str, known=None) -> WordEncoder:
-    """One encoder for all tasks of a worker process; it keeps the words it has met."""
+    """One encoder for all tasks of a worker process. Tasks clear its words when they end, so that later stages have the memory."""
     return WordEncoder(spec, known)
