@@ -76,7 +76,8 @@ def zone_congestion_onset(readings: DataFrame, window: str = "2 minutes", thresh
 
     rows = congestion_by_zone(readings.where(F.col("zone").isNotNull()), window, threshold)
     keyed = rows.join(zone_key_table(rows), on="zone").where(F.col("zone_key") != "")
-    return keyed.groupBy("zone_key", utc_date("window_start").alias("day")).agg(
+    windows = keyed.groupBy("zone_key", "window_start", "window_end").agg(F.sum("congestion_events").alias("congestion_events"))
+    return windows.groupBy("zone_key", utc_date("window_start").alias("day")).agg(
         F.first(utc_weekday("window_start")).alias("weekday"),
         F.min("window_start").alias("first_congested"),
         F.max("window_end").alias("last_congested"),
@@ -92,7 +93,8 @@ def _onset_sql():
     key = ZONE_KEY_SQL_EXPR.format(col="zone")
     return f"""
 SELECT {key} AS zone_key, CAST(window_start AS DATE) AS day, CAST(isodow(window_start) AS INTEGER) AS weekday,
-       min(window_start) AS first_congested, max(window_end) AS last_congested, count(*) AS congested_windows,
+       min(window_start) AS first_congested, max(window_end) AS last_congested,
+       count(DISTINCT window_start) AS congested_windows,
        sum(congestion_events)::BIGINT AS congestion_events
 FROM ({CONGESTION_BY_ZONE_SQL}) c WHERE zone IS NOT NULL AND {key} <> ''
 GROUP BY {key}, CAST(window_start AS DATE), isodow(window_start)

@@ -33,10 +33,8 @@ def table_end(samples: DataFrame) -> Column:
 
 def latest_gauges(samples: DataFrame, keys: list[str] = SERIES_KEY) -> DataFrame:
     """Newest sample per series; a series whose newest samples include NaN is stale and dropped."""
-    newest = merge_same_time(samples, keys).groupBy(*keys).agg(
-        F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
-    )
-    return newest.where(~F.isnan("value")).select(*keys, "ts", "value")
+    newest = samples.where(F.col("ts").isNotNull()).groupBy(*keys).agg(F.max(F.struct("ts", "value")).alias("_s"))
+    return newest.select(*keys, "_s.ts", "_s.value").where(~F.isnan("value"))
 
 
 def gauge_time_series(samples: DataFrame, step: str = "15 seconds", keys: list[str] = SERIES_KEY) -> DataFrame:
@@ -70,27 +68,20 @@ def gauge_time_series(samples: DataFrame, step: str = "15 seconds", keys: list[s
 def gauge_staleness(samples: DataFrame, keys: list[str] = SERIES_KEY) -> DataFrame:
     """Per series: last sample time, last good value and its time and age, and whether it ended stale.
 
-    Samples are merged per series and time first, so every later pick is a
-    ``max_by`` over unique times and both aggregates hash on one partitioning.
+    Each task reduces its samples to one row per series before the shuffle.
     """
-    per_ts = samples.repartition(*keys).groupBy(*keys, "ts").agg(
-        F.max(F.isnan("value")).alias("_nan"),
-        F.max(F.when(~F.isnan("value"), F.col("value"))).alias("_good"),
-    )
-    good_ts = F.when(F.col("_good").isNotNull(), F.col("ts"))
-    per_series = per_ts.groupBy(*keys).agg(
-        F.max("ts").alias("last_sample_ts"),
-        F.max_by("_nan", "ts").alias("stale"),
-        F.max(good_ts).alias("last_value_ts"),
-        F.max_by("_good", good_ts).alias("last_value"),
+    good = F.col("value").isNotNull() & ~F.isnan("value")
+    newest = samples.groupBy(*keys).agg(
+        F.max(F.struct("ts", F.isnan("value").alias("nan"))).alias("_last"),
+        F.max(F.when(good, F.struct("ts", "value"))).alias("_good"),
     )
-    return per_series.select(
+    return newest.select(
         *keys,
-        "last_sample_ts",
-        "last_value_ts",
-        "last_value",
-        "stale",
-        seconds_between(F.col("last_value_ts"), table_end(samples)).alias("age_seconds"),
+        F.col("_last.ts").alias("last_sample_ts"),
+        F.col("_good.ts").alias("last_value_ts"),
+        F.col("_good.value").alias("last_value"),
+        F.col("_last.nan").alias("stale"),
+        seconds_between(F.col("_good.ts"), table_end(samples)).alias("age_seconds"),
     )
 
 

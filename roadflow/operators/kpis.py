@@ -96,9 +96,18 @@ def weighted_speed_by_road(readings: DataFrame, window: str = WINDOW) -> DataFra
 
 
 def traffic_sliding_avg(readings: DataFrame, length: str = "10 minutes", slide: str = "2 minutes") -> DataFrame:
-    """Mean vehicle count per zone over sliding windows; a reading joins every window holding it."""
-    agg = readings.groupBy(F.window("event_time", length, slide).alias("window"), F.col("zone")).agg(
-        F.avg("vehicle_count").alias("avg_vehicle_count"), F.count(F.lit(1)).alias("readings")
+    """Mean vehicle count per zone over sliding windows; a reading joins every window holding it.
+
+    Readings are summed per ``slide`` first, and only those sums are copied into
+    the windows that hold them, so ``length`` must be a multiple of ``slide``.
+    """
+    if duration_seconds(length) % duration_seconds(slide):
+        raise ValueError("the window length must be a multiple of the slide")
+    parts = readings.groupBy("zone", F.window("event_time", slide).alias("_part")).agg(
+        F.sum("vehicle_count").alias("_sum"), F.count("vehicle_count").alias("_n"), F.count(F.lit(1)).alias("_rows")
+    )
+    agg = parts.groupBy(F.window("_part.start", length, slide).alias("window"), F.col("zone")).agg(
+        F.try_divide(F.sum("_sum").cast("double"), F.sum("_n")).alias("avg_vehicle_count"), F.sum("_rows").alias("readings")
     )
     return flatten_window(agg, "zone", ["avg_vehicle_count", "readings"])
 

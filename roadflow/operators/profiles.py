@@ -187,13 +187,14 @@ SELECT day, rank, road_id, avg_speed, readings FROM (
 def zone_speed_flow(readings: DataFrame, band: int = 10) -> DataFrame:
     """Mean speed and occupancy per district key and vehicle-count band: the speed-flow curve.
 
-    Bands are ``floor(vehicle_count / band) * band``. Readings are reduced per
+    Bands are ``floor(vehicle_count / band) * band``; negative counts are faults
+    of the sensor and left out. Readings are reduced per
     exact spelling and band first; zone keys join on that small result.
     """
     from roadflow.functions.zones import zone_key_table
 
     partial = (
-        readings.where(F.col("zone").isNotNull() & F.col("vehicle_count").isNotNull())
+        readings.where(F.col("zone").isNotNull() & (F.col("vehicle_count") >= 0))
         .groupBy("zone", (F.floor(F.col("vehicle_count") / F.lit(band)) * F.lit(band)).cast("int").alias("vehicle_band"))
         .agg(
             F.count(F.lit(1)).alias("_rows"),
@@ -218,7 +219,7 @@ def _speed_flow_sql():
     return f"""
 SELECT {key} AS zone_key, (floor(vehicle_count / 10) * 10)::INTEGER AS vehicle_band, count(*) AS readings,
        avg(average_speed) AS avg_speed, avg(occupancy_rate) AS avg_occupancy
-FROM sensor_readings WHERE zone IS NOT NULL AND vehicle_count IS NOT NULL AND {key} <> ''
+FROM sensor_readings WHERE zone IS NOT NULL AND vehicle_count >= 0 AND {key} <> ''
 GROUP BY ALL
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import utc_date, utc_hour_start
+from roadflow.functions.times import utc_date, utc_day_start, utc_hour_start
 from roadflow.functions.zones import zone_key_table
 from roadflow.operators.sequences import activity_sessions, time_gaps
 
@@ -139,14 +139,15 @@ FROM {_R} r WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
 
-def sensor_reading_rate_drift(readings: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
+def sensor_reading_rate_drift(readings: DataFrame, low: float = 0.5, high: float = 2.0, expected: float = 1.0) -> DataFrame:
     """Hourly readings of each sensor against its usual rate for that hour of day.
 
     The usual rate for (sensor, hour of day) is the sensor's readings in that
     hour of day over all days divided by the number of UTC days on which the
     sensor reported at all. ``status`` is 'low' below ``low`` times the usual
-    rate, 'high' above ``high`` times it, else 'normal'. All steps are
-    partial-combined aggregates; no window or per-sensor task is needed.
+    rate, 'high' above ``high`` times it, else 'normal'. Hours without a reading
+    count as zero where the usual rate is ``expected`` or more, on every day
+    of the table from the sensor's first to the table's last hour.
     """
     from roadflow.functions.times import utc_date, utc_hour
 
@@ -154,11 +155,24 @@ def sensor_reading_rate_drift(readings: DataFrame, low: float = 0.5, high: float
     hourly = timed.groupBy("sensor_id", utc_hour_start("event_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings")
     )
-    days = timed.groupBy("sensor_id").agg(F.count_distinct(utc_date("event_time")).alias("_days"))
+    days = timed.groupBy("sensor_id").agg(
+        F.count_distinct(utc_date("event_time")).alias("_days"), F.min(utc_hour_start("event_time")).alias("_first")
+    )
     by_hod = hourly.groupBy("sensor_id", utc_hour("hour_start").alias("_hod")).agg(F.sum("readings").alias("_total"))
     usual = by_hod.join(days, on="sensor_id").select(
-        "sensor_id", "_hod", (F.col("_total") / F.col("_days")).alias("usual_readings")
+        "sensor_id", "_hod", "_first", (F.col("_total") / F.col("_days")).alias("usual_readings")
+    )
+    # One array of the table's days, bounded by its time span.
+    calendar = timed.select(F.collect_set(utc_day_start("event_time"))).scalar()
+    last = timed.select(F.max(utc_hour_start("event_time"))).scalar()
+    silent = (
+        usual.where(F.col("usual_readings") >= F.lit(expected))
+        .select("sensor_id", "_hod", "_first", F.explode(calendar).alias("_day"))
+        .select("sensor_id", "_first", (F.col("_day") + F.make_interval(hours=F.col("_hod"))).alias("hour_start"))
+        .where((F.col("hour_start") >= F.col("_first")) & (F.col("hour_start") <= last))
+        .select("sensor_id", "hour_start", F.lit(0).cast("long").alias("readings"))
     )
+    hourly = hourly.unionByName(silent).groupBy("sensor_id", "hour_start").agg(F.sum("readings").alias("readings"))
     ratio = F.col("readings") / F.col("usual_readings")
     return (
         hourly.withColumn("_hod", utc_hour("hour_start"))
@@ -179,9 +193,16 @@ WITH r AS (SELECT * FROM {_R} x WHERE sensor_id IS NOT NULL AND event_time IS NO
 h AS (SELECT sensor_id, date_trunc('hour', event_time) AS hour_start, count(*) AS readings FROM r GROUP BY ALL),
 d AS (SELECT sensor_id, count(DISTINCT CAST(event_time AS DATE)) AS days FROM r GROUP BY sensor_id),
 u AS (SELECT h.sensor_id, hour(hour_start) AS hod, sum(readings) / any_value(d.days) AS usual_readings
-      FROM h JOIN d USING (sensor_id) GROUP BY ALL)
+      FROM h JOIN d USING (sensor_id) GROUP BY ALL),
+g AS (SELECT u.sensor_id, c.day + to_hours(u.hod) AS hour_start
+      FROM u, (SELECT DISTINCT date_trunc('day', event_time)::TIMESTAMP AS day FROM r) c WHERE u.usual_readings >= 1),
+a AS (SELECT sensor_id, hour_start, readings FROM h
+      UNION ALL
+      SELECT g.sensor_id, g.hour_start, 0 FROM g JOIN (SELECT sensor_id, min(hour_start) AS first FROM h GROUP BY ALL) f USING (sensor_id)
+      WHERE g.hour_start BETWEEN f.first AND (SELECT max(hour_start) FROM h)
+        AND NOT EXISTS (SELECT 1 FROM h WHERE h.sensor_id = g.sensor_id AND h.hour_start = g.hour_start))
 SELECT h.sensor_id, h.hour_start, h.readings, u.usual_readings, h.readings / u.usual_readings AS ratio,
        CASE WHEN h.readings / u.usual_readings < 0.5 THEN 'low' WHEN h.readings / u.usual_readings > 2 THEN 'high'
             ELSE 'normal' END AS status
-FROM h JOIN u ON h.sensor_id = u.sensor_id AND hour(h.hour_start) = u.hod
+FROM a h JOIN u ON h.sensor_id = u.sensor_id AND hour(h.hour_start) = u.hod
 """

@@ -96,15 +96,17 @@ def speed_percentiles_by_road(readings: DataFrame, accuracy: int = SKETCH_ACCURA
 def stratified_sample(readings: DataFrame, fraction: float = 0.01, seed: int = 42, fractions: dict | None = None) -> DataFrame:
     """Keep each row independently with its zone's probability, repeatable with ``seed``.
 
+    ``readings`` is a table read from Parquet: a row's draw is a hash of the seed,
+    its file's name and its place in it, however tasks split the files.
     ``fractions`` maps zone spellings to their own probability; other zones,
-    null included, use ``fraction``. A Bernoulli draw per row needs no shuffle
-    and no per-zone collection.
+    null included, use ``fraction``. No shuffle is needed.
     """
     p = F.lit(float(fraction))
     if fractions:
         mapping = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))])
         p = F.coalesce(F.element_at(mapping, F.col("zone")), p)
-    return readings.where(F.rand(seed) < p)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return readings.where(F.pmod(draw, F.lit(1 << 53)) / F.lit(float(1 << 53)) < p)
 
 
 def speed_anomalies(readings: DataFrame, min_readings: int = 30, sigmas: float = 3.0) -> DataFrame:

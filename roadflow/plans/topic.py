@@ -78,7 +78,7 @@ def ingest_lag_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy:
 def sensor_clock_skew(spark: SparkSession, tables_dir: str, limit_s: float = 1800.0) -> DataFrame:
     """Per sensor, the lower median of event time minus send time, flagged beyond half an hour."""
     offsets = cut_lineage(
-        msg.timed_messages(_messages(spark, tables_dir))
+        msg.timed_messages(_messages(spark, tables_dir), ["sensor_id"])
         .where(F.col("sensor_id").isNotNull())
         .select("sensor_id", seconds_between("timestamp", "event_time").alias("offset_seconds"))
     )
@@ -106,12 +106,14 @@ def compact_raw_zone(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Writes a new version of ``<out_dir>/readings`` (partitioned by
     event_date) and of ``<out_dir>/quarantine`` (with source path); a rerun's
-    versions replace the earlier ones for readers. Returns the typed table.
+    versions replace the earlier ones for readers. Rows are gathered by date
+    before the write, so each date gets few files and a large date several.
+    Returns the typed table.
     """
     typed, quarantine = raw_zone.compact_rows(_raw(spark, tables_dir))
     out_dir = out_dir or work_path(spark, "raw_zone_compacted")
     readings_path = new_version(f"{out_dir}/readings")
-    typed.write.partitionBy("event_date").parquet(readings_path)
+    typed.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(readings_path)
     quarantine.write.parquet(new_version(f"{out_dir}/quarantine"))
     return spark.read.parquet(readings_path).select(*typed.columns)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.functions.times import utc_date
 from roadflow.schemas import READING_COLUMNS
 from roadflow.sources.messages import consume_messages, quarantine_bad_messages
-from roadflow.sources.versions import is_committed
+from roadflow.sources.versions import write_batch_once
 
 
 def raw_archive_rows(messages: DataFrame) -> DataFrame:
@@ -42,18 +42,14 @@ def consume_to_tables(
 ) -> StreamingQuery:
     """Parse the topic into a readings table and a quarantine of non-object payloads, in one query.
 
-    Each micro-batch writes both tables into a folder named by its batch id.
-    A batch replayed after a restart skips a table whose folder it already
-    committed, so a restart neither loses nor repeats rows.
+    Each micro-batch is written to both tables once, however often a restart
+    replays it. ``sources.versions.read_batches`` reads the tables.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
         for build, root in ((consume_messages, readings_path), (quarantine_bad_messages, quarantine_path)):
-            target = f"{root}/batch_id={batch_id}"
-            if not is_committed(spark, target):
-                build(batch).write.mode("append").parquet(target)
+            write_batch_once(build(batch), root, batch_id)
         batch.unpersist()
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -70,6 +70,13 @@ def test_stratified_sample_bounds_and_repeatability(spark, sf001):
     sample = rjobs.stratified_reading_sample(spark, sf001)
     first = spark_rows(sample)
     assert first == spark_rows(rjobs.stratified_reading_sample(spark, sf001))
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, "20k")
+    try:
+        assert first == spark_rows(rjobs.stratified_reading_sample(spark, sf001))
+    finally:
+        spark.conf.set(split, before)
     counts = {r.zone: r["count"] for r in sample.groupBy("zone").count().collect()}
     totals = duck(sf001).sql("SELECT zone, count(*) FROM sensor_readings GROUP BY zone").fetchall()
     for zone, n in totals:

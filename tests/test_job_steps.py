@@ -1,5 +1,6 @@
 """Job steps: checkpointed restarts, the exporter refresh loop, consuming into two tables."""
 
+import glob
 import os
 import tempfile
 
@@ -7,6 +8,7 @@ from roadflow.plans import sinks, streams, topic
 from roadflow.schemas import MESSAGE_SCHEMA
 from roadflow.session import work_path
 from roadflow.sources.tables import stream_table
+from roadflow.sources.versions import read_batches
 from roadflow.streaming.ingest import consume_to_tables
 from tests.compare import spark_rows
 
@@ -24,12 +26,29 @@ def test_consume_into_readings_and_quarantine(spark, sf001):
     for _ in range(2):
         messages = stream_table(spark, sf001, "traffic_messages", MESSAGE_SCHEMA)
         consume_to_tables(messages, f"{work}/readings", f"{work}/quarantine", f"{work}/ckpt", available_now=True).awaitTermination()
-    readings = spark.read.parquet(f"{work}/readings").drop("batch_id")
-    quarantine = spark.read.parquet(f"{work}/quarantine").drop("batch_id")
+    readings, quarantine = (read_batches(spark, f"{work}/{table}") for table in ("readings", "quarantine"))
     assert spark_rows(readings) == spark_rows(topic.consume_messages(spark, sf001))
     assert spark_rows(quarantine) == spark_rows(topic.quarantine_bad_messages(spark, sf001))
 
 
+def test_replayed_batch_repeats_nothing_and_a_new_checkpoint_loses_nothing(spark, sf001):
+    work = work_path(spark, "replay")
+
+    def consume(checkpoint):
+        messages = stream_table(spark, sf001, "traffic_messages", MESSAGE_SCHEMA)
+        consume_to_tables(messages, f"{work}/readings", f"{work}/quarantine", checkpoint, available_now=True).awaitTermination()
+        return read_batches(spark, f"{work}/readings").count()
+
+    first = consume(f"{work}/ckpt")
+    # As after a crash within the batch: the files are there, but neither the marker nor the commit.
+    for marker in [*glob.glob(f"{work}/readings/*/*/*/_SUCCESS"), *glob.glob(f"{work}/ckpt/commits/*")]:
+        os.remove(marker)
+    for checksum in glob.glob(f"{work}/ckpt/commits/.*.crc"):
+        os.remove(checksum)
+    assert consume(f"{work}/ckpt") == first
+    assert consume(f"{work}/new-ckpt") == 2 * first
+
+
 def test_exporter_rewrites_the_gauge_table_each_refresh(spark):
     root = tempfile.mkdtemp(prefix="kpi-export-")
     os.makedirs(f"{root}/traffic_by_zone")
