@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import utc_hour, utc_hour_start, utc_weekday
 from roadflow.functions.zones import zone_key_table
 from roadflow.operators.kpis import CONGESTION_THRESHOLD
+from roadflow.schemas import READING_COLUMNS
+from roadflow.session import cut_lineage
 
 
 def _category(name: str):
@@ -28,46 +30,40 @@ def _category(name: str):
 
 
 def congestion_features(readings: DataFrame, threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
-    """Readings with a congestion label and the features zone, road type, hour, vehicles and speed."""
+    """Readings with a congestion label (null without occupancy) and the features zone, road type, hour, vehicles and speed."""
     return (
-        readings.where(
-            F.col("occupancy_rate").isNotNull()
-            & F.col("event_time").isNotNull()
-            & F.col("vehicle_count").isNotNull()
-            & F.col("average_speed").isNotNull()
-        )
-        .withColumn("hour", utc_hour("event_time").cast("double"))
+        readings.withColumn("hour_f", F.coalesce(utc_hour("event_time").cast("string"), F.lit("(none)")))
         .withColumn("zone_f", _category("zone"))
         .withColumn("road_type_f", _category("road_type"))
         .withColumn("vehicles_f", F.col("vehicle_count").cast("double"))
+        .withColumn("speed_f", F.col("average_speed"))
         .withColumn("label", (F.col("occupancy_rate") > F.lit(threshold)).cast("double"))
     )
 
 
 def congestion_classifier(readings: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
-    """Fit a logistic model of congestion on a training split and score the held-out readings.
+    """Fit a logistic model of congestion and score every reading, those without occupancy too.
 
-    Returns the held-out readings with ``congested`` (the truth), ``probability``
-    of congestion and ``predicted``.
+    Readings are held out by a hash of their content, so repeated sends stay on
+    one side. Missing counts and speeds take the mean. Returns ``congested``
+    (the truth, null without occupancy), ``probability`` of congestion,
+    ``predicted`` and ``held_out``.
     """
-    data = congestion_features(readings).withColumn("hour_c", F.col("hour").cast("int").cast("string"))
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *READING_COLUMNS), F.lit(10_000))
+    data = congestion_features(readings).withColumn("held_out", draw < F.lit(int(test_fraction * 10_000)))
+    categories = ["zone", "road_type", "hour"]
     pipeline = Pipeline(
         stages=[
-            StringIndexer(
-                inputCols=["zone_f", "road_type_f", "hour_c"], outputCols=["zone_i", "road_type_i", "hour_i"], handleInvalid="keep"
-            ),
-            OneHotEncoder(
-                inputCols=["zone_i", "road_type_i", "hour_i"], outputCols=["zone_v", "road_type_v", "hour_v"], handleInvalid="keep"
-            ),
-            VectorAssembler(inputCols=["zone_v", "road_type_v", "hour_v", "vehicles_f", "average_speed"], outputCol="raw_features"),
+            StringIndexer(inputCols=[f"{c}_f" for c in categories], outputCols=[f"{c}_i" for c in categories], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{c}_i" for c in categories], outputCols=[f"{c}_v" for c in categories], handleInvalid="keep"),
+            Imputer(inputCols=["vehicles_f", "speed_f"], outputCols=["vehicles_v", "speed_v"]),
+            VectorAssembler(inputCols=[*(f"{c}_v" for c in categories), "vehicles_v", "speed_v"], outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select(
+    model = pipeline.fit(data.where(~F.col("held_out") & F.col("label").isNotNull()))
+    return model.transform(data).select(
         "sensor_id",
         "zone",
         "road_type",
@@ -78,6 +74,7 @@ def congestion_classifier(readings: DataFrame, test_fraction: float = 0.2, seed:
         (F.col("label") > 0).alias("congested"),
         vector_to_array("probability")[1].alias("probability"),
         (F.col("prediction") > 0).alias("predicted"),
+        "held_out",
     )
 
 
@@ -95,48 +92,48 @@ def hourly_congestion(readings: DataFrame, threshold: float = CONGESTION_THRESHO
     return keyed.groupBy(F.col("zone_key").alias("zone"), "hour_start").agg(F.sum("congested").alias("congested"))
 
 
-def congestion_forecast(readings: DataFrame, train_fraction: float = 0.7, seed: int = 7) -> DataFrame:
-    """Forecast each zone's congested-reading count for the next hour.
+def congestion_forecast(readings: DataFrame, train_fraction: float = 0.7) -> DataFrame:
+    """Forecast each district's congested-reading count for the next hour.
 
-    Features per (zone, hour): the counts of this hour and the two before,
-    the count 24 hours earlier, and hour of day and weekday of the target
-    hour. The earliest ``train_fraction`` of the (district, hour) rows train a
-    gradient-boosted tree model; every hour is then forecast. The window
-    runs per zone over hourly rows, bounded by the time span.
+    What is usual for an hour of day is the district's mean count times the
+    hour's weight over all districts, which needs far fewer readings than a
+    mean per district and hour. A linear model corrects it by the current hour's count
+    and for weekends. The earliest ``train_fraction`` of the (district, hour) rows
+    train it; the hour after each row is then forecast. ``actual`` is null
+    where the district sent nothing in that hour.
     """
-    hourly = hourly_congestion(readings)
-    w = Window.partitionBy("zone").orderBy("hour_start")
     hour_us = 3_600_000_000
-    by_time = Window.partitionBy("zone").orderBy(F.unix_micros("hour_start")).rangeBetween(-24 * hour_us, -24 * hour_us)
-    feats = (
-        hourly.withColumn("target_hour", F.timestamp_micros(F.unix_micros("hour_start") + F.lit(hour_us)))
-        .withColumn("next_start", F.lead("hour_start").over(w))
-        .withColumn("next_count", F.lead("congested").over(w))
-        .withColumn("lag1", F.coalesce(F.lag("congested", 1).over(w), F.lit(0)).cast("double"))
-        .withColumn("lag2", F.coalesce(F.lag("congested", 2).over(w), F.lit(0)).cast("double"))
-        .withColumn("day_ago", F.coalesce(F.max("congested").over(by_time), F.lit(0)).cast("double"))
-        .withColumn("now", F.col("congested").cast("double"))
-        .withColumn("target_hod", utc_hour("target_hour").cast("double"))
-        .withColumn("target_dow", utc_weekday("target_hour").cast("double"))
-        .withColumn(
-            "actual",
-            F.when(F.col("next_start") == F.col("target_hour"), F.col("next_count")).otherwise(F.lit(0)).cast("double"),
-        )
+    hourly = cut_lineage(hourly_congestion(readings))
+    start = F.unix_micros("hour_start")
+    following = Window.partitionBy("zone").orderBy(start).rangeBetween(hour_us, hour_us)
+    target = F.timestamp_micros(start + F.lit(hour_us))
+    rows = hourly.select(
+        "zone",
+        target.alias("target_hour"),
+        utc_hour(target).alias("hour"),
+        (utc_weekday(target) > 5).cast("double").alias("weekend"),
+        F.col("congested").cast("double").alias("now"),
+        F.max("congested").over(following).cast("double").alias("actual"),
     )
-    cut_us = hourly.select(F.percentile_approx(F.unix_micros("hour_start"), train_fraction)).scalar()
-    labelled = feats.where(F.col("next_start").isNotNull())
-    train = labelled.where(F.unix_micros("hour_start") <= cut_us)
-    assembler = VectorAssembler(inputCols=["now", "lag1", "lag2", "day_ago", "target_hod", "target_dow"], outputCol="features")
-    model = Pipeline(
-        stages=[assembler, GBTRegressor(featuresCol="features", labelCol="actual", maxIter=30, maxDepth=4, seed=seed)]
-    ).fit(train)
-    scored = model.transform(feats)
-    return scored.select(
+    cut_us = hourly.select(F.percentile_approx(start, train_fraction)).scalar()
+    rows = cut_lineage(rows.withColumn("held_out", F.unix_micros("target_hour") > cut_us))
+    train = rows.where(~F.col("held_out") & F.col("actual").isNotNull())
+    levels = train.groupBy("zone").agg(F.avg("actual").alias("level"))
+    weights = train.join(levels, "zone").groupBy("hour").agg(F.try_divide(F.sum("actual"), F.sum("level")).alias("weight"))
+
+    def features(part: DataFrame) -> DataFrame:
+        usual = F.coalesce(F.col("level") * F.col("weight"), "level", F.lit(0.0))
+        known = part.join(levels, "zone", "left").join(weights, "hour", "left").withColumn("usual", usual)
+        return known.withColumn("usual_weekend", F.col("usual") * F.col("weekend"))
+
+    assembler = VectorAssembler(inputCols=["usual", "usual_weekend", "now"], outputCol="features")
+    model = Pipeline(stages=[assembler, LinearRegression(labelCol="actual", regParam=0.01)]).fit(features(train))
+    return model.transform(features(rows)).select(
         "zone",
         F.col("target_hour").alias("hour_start"),
-        F.when(F.col("next_start").isNotNull(), F.col("actual")).alias("actual"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"),
-        (F.unix_micros("hour_start") > F.lit(cut_us)).alias("held_out"),
+        "actual",
+        F.greatest("prediction", F.lit(0.0)).alias("forecast"),
+        "held_out",
     )
 
 

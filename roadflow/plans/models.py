@@ -15,7 +15,7 @@ def congestion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def congestion_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out readings scored by a logistic congestion model."""
+    """Every reading scored by a logistic congestion model."""
     return models.congestion_classifier(read_readings(use_utc(spark), tables_dir))
 
 

@@ -4,10 +4,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from roadflow.plans import models as jobs
+from roadflow.sources.tables import read_readings
 
 
 def test_classifier_ranks_held_out_readings(spark, sf001):
-    scored = jobs.congestion_classifier(spark, sf001)
+    everything = jobs.congestion_classifier(spark, sf001)
+    assert everything.count() == read_readings(spark, sf001).count()
+    assert everything.where("probability IS NULL").count() == 0
+    scored = everything.where("held_out AND congested IS NOT NULL")
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("predicted") == F.col("congested")).cast("double")).alias("accuracy"),
@@ -22,19 +26,20 @@ def test_classifier_ranks_held_out_readings(spark, sf001):
     assert auc > 0.75
 
 
-def test_forecast_beats_zero_forecast_on_held_out_hours(spark, sf001):
-    out = jobs.congestion_forecast(spark, sf001).where("held_out AND actual IS NOT NULL")
-    err = out.agg(
+def test_forecast_beats_the_usual_count_of_the_hour(spark, sf001):
+    out = jobs.congestion_forecast(spark, sf001).where("actual IS NOT NULL").withColumn("hour", F.hour("hour_start"))
+    usual = out.where("NOT held_out").groupBy("zone", "hour").agg(F.avg("actual").alias("usual"))
+    held = out.where("held_out").join(usual, ["zone", "hour"])
+    err = held.agg(
+        F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("model"),
-        F.avg(F.abs(F.col("actual"))).alias("zero"),
+        F.avg(F.abs(F.col("usual") - F.col("actual"))).alias("usual"),
     ).first()
-    assert out.count() > 10
-    assert err.model < err.zero
+    assert err.n > 100
+    assert err.model < err.usual, err
 
 
 def test_clusters_cover_every_sensor_once(spark, sf001):
-    from roadflow.sources.tables import read_readings
-
     clusters = jobs.sensor_profile_clusters(spark, sf001)
     sensors = read_readings(spark, sf001).where("sensor_id IS NOT NULL AND event_time IS NOT NULL").select("sensor_id").distinct()
     assert clusters.count() == sensors.count()
