@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.times import seconds_between, utc_hour
 from roadflow.operators.kpis import CONGESTION_THRESHOLD, WINDOW, congestion_by_zone, speed_by_road
 from roadflow.operators.sequences import consecutive_runs
 
@@ -34,6 +35,28 @@ def slow_road_episodes(readings: DataFrame, below: float = 30.0, window: str = W
     ).drop("_run")
 
 
+def road_speed_recovery(readings: DataFrame, below: float = 30.0, share: float = 0.9, window: str = WINDOW) -> DataFrame:
+    """Per slow episode of a road, when its speed was first back to ``share`` of what is usual for the hour.
+
+    The usual speed is the road's mean speed at that UTC hour of day. Times are
+    starts of windows after the episode; both columns are null when the road did
+    not recover. The window runs per road over its KPI windows, bounded by the time span.
+    """
+    at_hour = readings.where(F.col("event_time").isNotNull()).groupBy("road_id", utc_hour("event_time").alias("_hour"))
+    usual = at_hour.agg(F.avg("average_speed").alias("_usual"))
+    rows = speed_by_road(readings.where(F.col("road_id").isNotNull()), window).withColumn("_hour", utc_hour("window_start"))
+    back = F.when(F.col("avg_speed") >= F.lit(share) * F.col("_usual"), F.col("window_start"))
+    later = Window.partitionBy("road_id").orderBy("window_start").rowsBetween(1, Window.unboundedFollowing)
+    slow = rows.join(usual, ["road_id", "_hour"]).withColumn("_back", F.min(back).over(later)).where(F.col("avg_speed") < F.lit(below))
+    runs = consecutive_runs(slow, ["road_id"], "window_start", "window_end")
+    episodes = runs.groupBy("road_id", "_run").agg(
+        F.min("window_start").alias("episode_start"),
+        F.max("window_end").alias("episode_end"),
+        F.max_by("_back", "window_start").alias("recovered_at"),
+    )
+    return episodes.drop("_run").withColumn("recovery_seconds", seconds_between("episode_end", "recovered_at"))
+
+
 _ISLANDS = """
 SELECT *, (epoch_us(window_start) // 120000000)
           - row_number() OVER (PARTITION BY {key} ORDER BY window_start) AS grp
@@ -65,6 +88,25 @@ def _episode_sql():
 CONGESTION_EPISODES_SQL, SLOW_ROAD_EPISODES_SQL = _episode_sql()
 
 
+def _recovery_sql():
+    from roadflow.operators.kpis import _READINGS_UTC, SPEED_BY_ROAD_SQL
+
+    return f"""
+WITH u AS (SELECT road_id, hour(event_time) AS h, avg(average_speed) AS usual FROM {_READINGS_UTC} r
+           WHERE event_time IS NOT NULL GROUP BY ALL),
+g AS (SELECT s.road_id, s.window_start FROM ({SPEED_BY_ROAD_SQL}) s
+      JOIN u ON s.road_id = u.road_id AND hour(s.window_start) = u.h WHERE s.avg_speed >= 0.9 * u.usual),
+e AS (SELECT road_id, episode_start, episode_end FROM ({SLOW_ROAD_EPISODES_SQL}) x WHERE road_id IS NOT NULL)
+SELECT e.road_id, episode_start, episode_end, min(g.window_start) AS recovered_at,
+       (epoch_us(min(g.window_start)) - epoch_us(episode_end)) / 1e6 AS recovery_seconds
+FROM e LEFT JOIN g ON e.road_id = g.road_id AND g.window_start >= e.episode_end
+GROUP BY e.road_id, episode_start, episode_end
+"""
+
+
+ROAD_SPEED_RECOVERY_SQL = _recovery_sql()
+
+
 def zone_congestion_onset(readings: DataFrame, window: str = "2 minutes", threshold: float = 70.0) -> DataFrame:
     """First and last congested window of each district per UTC day, with the weekday.
 

@@ -191,3 +191,8 @@ def road_travel_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_incident_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """District windows with a sudden speed drop and occupancy jump."""
     return episodes.zone_incident_candidates(_readings(spark, tables_dir))
+
+
+def road_speed_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time each road takes to return to its usual speed after slow traffic."""
+    return episodes.road_speed_recovery(_readings(spark, tables_dir))
