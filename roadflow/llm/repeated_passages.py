@@ -76,9 +76,10 @@ def runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.concatenate([[0], cut + 1])], starts[np.append(cut, len(starts) - 1)]
 
 
-def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """For each document (key, text) with strings that occur elsewhere: ``runs``, the first and last starts of runs of them."""
+def repeated_runs(docs: DataFrame, text: str, key: str, length: int) -> DataFrame:
+    """For each document with strings that occur elsewhere: ``key`` and ``runs``, the first and last starts of runs of them."""
     stretch = "anchor long, content long"
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[np.ndarray, ...]] = []
@@ -101,7 +102,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             packed = np.minimum(copies, 2) << 48 | size[order][fresh]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[fresh], content[fresh], key[order][fresh], packed)], names=["anchor", "content", "key", "packed"])
 
-    seen = docs.mapInArrow(count, f"{stretch}, key long, packed long").repartition("anchor")
+    seen = texts.mapInArrow(count, f"{stretch}, key long, packed long").repartition("anchor")
     seen = seen.groupBy("anchor", "content").agg(F.sum(F.shiftright("packed", 48)).alias("copies"), F.min("key").alias("key"), F.min(F.col("packed").bitwiseAND((1 << 48) - 1)).alias("size"))
     same = Window.partitionBy("anchor")
     seen = seen.withColumn("different", F.min("content").over(same) != F.max("content").over(same))
@@ -110,12 +111,14 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     # The text of one copy of each stretch that needs sorting.
     sorting = seen.where("different")
     shards = max(1, -(-(sorting.agg(F.sum("size")).first()[0] or 0) // SHARD))
-    wanted = sorting.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("anchor", "content", "copies"))).alias("wanted"))
+    wanted = sorting.groupBy(F.col("key").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("anchor", "content", "copies"))).alias("_wanted"))
+    at_text = docs.columns.index(text)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asked = batch["wanted"]
-            for row, data, starts in chunks(batch["text"]):
+            batch = batch.filter(batch["_wanted"].is_valid())
+            asked = batch["_wanted"]
+            for row, data, starts in chunks(batch.column(at_text)):
                 first, last, anchor, content = stretches(data, starts, length)
                 at = np.searchsorted(first, starts)
                 out = []
@@ -128,7 +131,8 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names=["anchor", "content", "copies", "part"])
 
-    parts = docs.join(wanted, "key").select("text", "wanted").mapInArrow(fetch, f"{stretch}, copies long, part binary")
+    # Joined in the same form as in remove_repeats, so that Spark shuffles the texts once for both.
+    parts = docs.join(wanted, docs[key] == F.col("_key"), "left").mapInArrow(fetch, f"{stretch}, copies long, part binary")
 
     def sort_shard(rows: pa.Table) -> pa.Table:
         found = [np.arange(len(p) - length + 1) if n > 1 else s for p, n, s in zip(rows["part"].to_pylist(), rows["copies"].to_pylist(), repeated_starts(rows["part"].to_pylist(), length))]
@@ -140,7 +144,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     verdict = f"{stretch}, spans array<long>"
     sorted_ = parts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(sort_shard, verdict)
     alike = seen.where("not different").select("anchor", "content", F.array(F.lit(0).cast("long"), F.col("size") - length).alias("spans"))
-    repeated = sorted_.unionByName(alike).checkpoint()
+    repeated = sorted_.unionByName(alike)
 
     # Back to every copy.
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +155,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 doc = np.searchsorted(starts, first, "right") - 1
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, content, keys[row + doc], first - starts[doc])], names=["anchor", "content", "key", "first"])
 
-    places = docs.mapInArrow(locate, f"{stretch}, key long, first long").join(repeated, ["anchor", "content"])
+    places = texts.mapInArrow(locate, f"{stretch}, key long, first long").join(repeated, ["anchor", "content"])
     return places.select("key", F.transform("spans", lambda s: s + F.col("first")).alias("runs")).groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
@@ -174,7 +178,7 @@ def remove_repeats(docs: DataFrame, text: str, key: str, length: int = 200, as_t
     """
     added = ("kept", "n_bytes", "n_removed", "removed")
     docs = small_batches(docs).select(*[c for c in docs.columns if c not in added])
-    runs_of = repeated_runs(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), length)
+    runs_of = repeated_runs(docs, text, key, length)
     joined = docs.join(runs_of.select(F.col("key").alias("_key"), F.col("runs").alias("_runs")), docs[key] == F.col("_key"), "left").drop("_key")
     ranges = "array<struct<start:long,end:long>>"
     out = docs.limit(0).selectExpr("*", "'' kept" if as_text else "binary('') kept", "0L n_bytes", "0L n_removed", f"cast(array() as {ranges}) removed").schema
