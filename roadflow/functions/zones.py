@@ -46,12 +46,3 @@ def zone_key_table(df: DataFrame, zone_col: str = "zone", key_col: str = "zone_k
         .distinct()
         .withColumn(key_col, zone_key(F.col(zone_col)))
     )
-
-
-def with_zone_key(df: DataFrame, zone_col: str = "zone", key_col: str = "zone_key") -> DataFrame:
-    """Add the key of ``zone_col`` (null for a null zone) by joining the key table.
-
-    The key table has one row per spelling; adaptive execution broadcasts it
-    when its measured size is small and otherwise plans a shuffle join.
-    """
-    return df.join(zone_key_table(df, zone_col, key_col), on=zone_col, how="left")

@@ -15,7 +15,7 @@ from roadflow.operators import kpis, quality
 from roadflow.schemas import KPI_LINE_SCHEMA, MESSAGE_SCHEMA, READING_COLUMNS
 from roadflow.session import stream_state_partitions, use_utc, work_path
 from roadflow.sources.tables import read_readings, stream_table
-from roadflow.sources.versions import new_version
+from roadflow.sources.versions import commit, new_version
 from roadflow.streaming import gauges as live
 from roadflow.streaming import ingest
 from roadflow.streaming.kpi_streams import (
@@ -117,36 +117,38 @@ def land_raw_messages(spark: SparkSession, tables_dir: str, work_dir: str | None
 def backfill_kpi_tables(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Recompute the three KPI tables in batch over every window and write them as JSON Lines.
 
-    Each table is written as a new version below ``<out_root>/<kpi>``; a
-    rerun's version replaces the earlier one for readers (``latest_version``).
+    Each run writes a new version below ``out_root`` with one folder for each
+    KPI; it replaces the earlier one for readers (``latest_version``) once all are written.
     Returns the written tables in long form.
     """
     use_utc(spark)
     readings = read_readings(spark, tables_dir)
     out_root = out_root or work_path(spark, "kpi_backfill")
-    written = {}
+    version, written = new_version(out_root), {}
     for kpi, build in (
         ("traffic_by_zone", kpis.traffic_by_zone),
         ("speed_by_road", kpis.speed_by_road),
         ("congestion_by_zone", kpis.congestion_by_zone),
     ):
-        written[kpi] = new_version(f"{out_root}/{kpi}")
+        written[kpi] = f"{version}/{kpi}"
         build(readings).write.json(written[kpi])
+    commit(spark, version)
     return kpis.kpi_long(*(read_kpi_sink(spark, written[k], k) for k in written))
 
 
 def validate_readings(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write clean readings and a quarantine with the first failed rule; return both labelled.
 
-    Both tables get a new version per run below ``<out_root>/clean`` and
-    ``<out_root>/quarantine``.
+    Each run writes a new version below ``out_root`` with the tables ``clean`` and ``quarantine``.
     """
     use_utc(spark)
     labelled = quality.validate_readings(read_readings(spark, tables_dir))
     out_root = out_root or work_path(spark, "validated_readings")
-    clean_path, quarantine_path = new_version(f"{out_root}/clean"), new_version(f"{out_root}/quarantine")
+    version = new_version(out_root)
+    clean_path, quarantine_path = f"{version}/clean", f"{version}/quarantine"
     labelled.where("valid").write.parquet(clean_path)
     labelled.where("NOT valid").write.parquet(quarantine_path)
+    commit(spark, version)
     columns = [*READING_COLUMNS, "valid", "reason"]
     clean = spark.read.parquet(clean_path).select(*columns)
     return clean.unionByName(spark.read.parquet(quarantine_path).select(*columns))

@@ -10,7 +10,7 @@ from roadflow.session import cut_lineage, use_utc, work_path
 from roadflow.sources import messages as msg
 from roadflow.sources import raw_zone
 from roadflow.sources.tables import read_readings, read_table
-from roadflow.sources.versions import new_version
+from roadflow.sources.versions import commit, new_version
 from roadflow.functions.times import seconds_between
 
 
@@ -104,17 +104,19 @@ def read_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_raw_zone(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the raw zone as a typed table partitioned by event date, quarantining rows without time.
 
-    Writes a new version of ``<out_dir>/readings`` (partitioned by
-    event_date) and of ``<out_dir>/quarantine`` (with source path); a rerun's
-    versions replace the earlier ones for readers. Rows are gathered by date
+    Writes a new version below ``out_dir`` with the tables ``readings``
+    (partitioned by event_date) and ``quarantine`` (with source path); a rerun's
+    version replaces the earlier one for readers, both tables at once. Rows are gathered by date
     before the write, so each date gets few files and a large date several.
     Returns the typed table.
     """
     typed, quarantine = raw_zone.compact_rows(_raw(spark, tables_dir))
     out_dir = out_dir or work_path(spark, "raw_zone_compacted")
-    readings_path = new_version(f"{out_dir}/readings")
+    version = new_version(out_dir)
+    readings_path = f"{version}/readings"
     typed.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(readings_path)
-    quarantine.write.parquet(new_version(f"{out_dir}/quarantine"))
+    quarantine.write.parquet(f"{version}/quarantine")
+    commit(spark, version)
     return spark.read.parquet(readings_path).select(*typed.columns)
 
 

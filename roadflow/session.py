@@ -8,7 +8,6 @@ intermediate tables live under the folder the cluster names in
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -24,18 +23,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
-    local-mode session, whose one machine is the whole cluster, may get a fresh
-    temporary folder when neither is set; a cluster session without the setting
-    is an error, since a machine-local folder would not survive executor loss.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a folder in the session's warehouse is used, which all
+    machines of a cluster share too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder for roadflow work files")
-        root = tempfile.mkdtemp(prefix="roadflow-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/roadflow-work"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

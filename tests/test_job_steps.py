@@ -74,6 +74,20 @@ def test_backfill_rerun_replaces_output_without_deleting(spark, sf001):
     out = work_path(spark, "backfill")
     first = streams.backfill_kpi_tables(spark, sf001, out_root=out).count()
     assert streams.backfill_kpi_tables(spark, sf001, out_root=out).count() == first
-    newest = latest_version(spark, f"{out}/traffic_by_zone")
-    assert newest is not None and len(os.listdir(f"{out}/traffic_by_zone")) == 2
-    assert spark.read.json(newest).count() == spark.read.json(newest).distinct().count()
+    newest = latest_version(spark, out)
+    assert newest is not None and len(os.listdir(out)) == 2
+    rows = spark.read.json(f"{newest}/traffic_by_zone")
+    assert 0 < rows.count() == rows.distinct().count()
+
+
+def test_unfinished_version_is_passed_over(spark):
+    from roadflow.sources.versions import commit, latest_version, new_version
+
+    out = work_path(spark, "tables")
+    first, second = new_version(out), new_version(out)
+    for version in (first, second):
+        spark.range(3).write.parquet(f"{version}/one")
+    commit(spark, first)  # the second run stopped before its other table
+    assert latest_version(spark, out) == first
+    commit(spark, second)
+    assert latest_version(spark, out) == second
