@@ -4,7 +4,8 @@ Every string of ``length`` bytes has one anchor, the smallest hash of its shorte
 substrings (the rightmost of equal ones), so equal strings have equal anchors. Neighbouring strings
 with one anchor form a stretch. Stretches are counted by anchor and content: copies collapse
 into one, and only anchors with several different stretches need sorting. Those are dealt to shards, where
-a suffix array and its common prefixes show which strings occur again.
+a suffix array and its common prefixes show which strings occur again. An anchor whose different stretches
+exceed a shard is crowded: each of its strings counts as a stretch of its own, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ SHARD = 2_000_000
 POSITION = np.uint64((1 << 31) - 1)
 
 
-def stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def stretches(data: np.ndarray, starts: np.ndarray, length: int, crowded: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """For the documents in ``data``: each stretch's first and last start, and hashes of its anchor and its content.
 
-    A stretch is identified by both, and by where its anchor lies in it.
+    A stretch is identified by both, and by where its anchor lies in it. Those of ``crowded`` anchors are
+    broken into single strings.
     """
     gram = length - length * 5 // 8 + 1
     window = length - gram + 1
@@ -54,8 +56,14 @@ def stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nda
     anchor = (POSITION - (least[valid] & POSITION)).astype(np.int64)
     fresh = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     first, last, anchor = valid[fresh], valid[np.append(fresh[1:], len(valid)) - 1], anchor[fresh]
+    name = hasher(anchor, anchor + gram).view(np.int64)
+    if crowded is not None and len(crowded):
+        strings = np.where(np.isin(name, crowded), last - first + 1, 1)
+        at = np.repeat(np.arange(len(first)), strings)
+        first = first[at] + np.arange(len(at)) - np.repeat(np.cumsum(strings) - strings, strings)
+        last, anchor, name = np.where(strings[at] > 1, first, last[at]), anchor[at], name[at]
     content = hasher(first, last + length) + (anchor - first).astype(np.uint64)
-    return first, last, hasher(anchor, anchor + gram).view(np.int64), content.view(np.int64)
+    return first, last, name, content.view(np.int64)
 
 
 def repeated_starts(parts: list[bytes], length: int) -> list[np.ndarray]:
@@ -81,13 +89,15 @@ def repeated_runs(docs: DataFrame, text: str, key: str, length: int) -> DataFram
     stretch = "anchor long, content long"
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch], crowded: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         found: list[tuple[np.ndarray, ...]] = []
         for batch in chain(batches, [None]):  # copies are summed before the shuffle, about a million stretches at a time
             if batch is not None:
                 keys = batch["key"].to_numpy()
                 for row, data, starts in chunks(batch["text"]):
-                    first, last, anchor, content = stretches(data, starts, length)
+                    first, last, anchor, content = stretches(data, starts, length, crowded)
+                    if crowded is not None:
+                        first, last, anchor, content = (x[np.isin(anchor, crowded)] for x in (first, last, anchor, content))
                     found.append((anchor, content, keys[row + np.searchsorted(starts, first, "right") - 1], last - first + length))
                 if sum(len(x[0]) for x in found) < 1_000_000:
                     continue
@@ -108,8 +118,15 @@ def repeated_runs(docs: DataFrame, text: str, key: str, length: int) -> DataFram
     seen = seen.withColumn("different", F.min("content").over(same) != F.max("content").over(same))
     seen = seen.where("different or copies > 1").checkpoint()
 
-    # The text of one copy of each stretch that needs sorting.
+    # Strings of crowded anchors are counted one by one; equal ones have the same anchor at the same place.
     sorting = seen.where("different")
+    heavy = sorting.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > SHARD).select("anchor")
+    crowded = np.sort(np.array([r.anchor for r in heavy.collect()], np.int64))
+    shared = docs.sparkSession.sparkContext.broadcast(crowded)
+    if len(crowded):
+        sorting = sorting.join(F.broadcast(heavy), "anchor", "left_anti")
+
+    # The text of one copy of each stretch that needs sorting.
     shards = max(1, -(-(sorting.agg(F.sum("size")).first()[0] or 0) // SHARD))
     wanted = sorting.groupBy(F.col("key").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("anchor", "content", "copies"))).alias("_wanted"))
     at_text = docs.columns.index(text)
@@ -145,13 +162,17 @@ def repeated_runs(docs: DataFrame, text: str, key: str, length: int) -> DataFram
     sorted_ = parts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(sort_shard, verdict)
     alike = seen.where("not different").select("anchor", "content", F.array(F.lit(0).cast("long"), F.col("size") - length).alias("spans"))
     repeated = sorted_.unionByName(alike)
+    if len(crowded):
+        strings = texts.mapInArrow(lambda batches: count(batches, shared.value), f"{stretch}, key long, packed long")
+        strings = strings.groupBy("anchor", "content").agg(F.sum(F.shiftright("packed", 48)).alias("copies")).where("copies > 1")
+        repeated = repeated.unionByName(strings.select("anchor", "content", F.array(F.lit(0).cast("long"), F.lit(0).cast("long")).alias("spans")))
 
     # Back to every copy.
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["key"].to_numpy()
             for row, data, starts in chunks(batch["text"]):
-                first, _, anchor, content = stretches(data, starts, length)
+                first, _, anchor, content = stretches(data, starts, length, shared.value)
                 doc = np.searchsorted(starts, first, "right") - 1
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, content, keys[row + doc], first - starts[doc])], names=["anchor", "content", "key", "first"])
 
