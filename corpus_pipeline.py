@@ -22,8 +22,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(F.col("lang_pred") != language_mixture.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Every document once, with an id that no other has.
+
+    Rows alike in id and text become one. A document without an id gets a hash of its text; of different
+    texts under one id, one keeps it and the others get a hash of id and text.
+    """
+    docs = docs.select(COLUMNS).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    shared = docs.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if shared.isEmpty():
+        return docs
+    rest = [c for c in COLUMNS if c not in ("doc_id", "text")]
+    texts = docs.join(shared, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(rest)).alias("rest")).checkpoint()
+    first = texts.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("first"))
+    own = F.when(F.xxhash64("text") == F.col("first"), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    texts = texts.join(first, "doc_id").select(own.alias("doc_id"), "text", "rest.*")
+    return docs.join(shared, "doc_id", "left_anti").unionByName(texts)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that five-word shingles link at 80% or more."""
+    docs = with_own_ids(docs)
     found = near_duplicates.near_duplicates(docs, "text", "doc_id")
     kept = found.where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id").select(COLUMNS)
