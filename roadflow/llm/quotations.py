@@ -1,8 +1,8 @@
 """Rebuilding conversations from messages that quote each other.
 
 Quoted lines (``> ``, ``> > ``) are parsed by level and taken out of the text. Their
-paragraphs, normalised and hashed, are joined to the messages that first wrote them;
-the latest message quoted at the first level is the one replied to.
+paragraphs, normalised and hashed, are joined to the latest earlier messages that wrote them;
+the one quoted at the shallowest level is the one replied to.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,27 +59,43 @@ def parse(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"body": [b for b, _ in parts], "passages": hashed})
 
 
+def latest_writers(passages: DataFrame) -> DataFrame:
+    """Add to each quoted passage ``here``: sent and id of the latest earlier message of its thread that wrote it, or null.
+
+    Passages are dealt by ranges of time too, so one written very often in a thread is shared among tasks.
+    """
+    order = ["sent", "writes", "id"]  # at the same time a quote comes first, as it can only quote what is earlier
+    dealt = passages.withColumn("writes", F.col("level") == 0).repartitionByRange("t", "hash", *order)
+    dealt = dealt.withColumn("range", F.spark_partition_id()).checkpoint()
+    latest = F.max(F.when(F.col("writes"), F.struct("sent", "id")))
+    within = latest.over(Window.partitionBy("range", "t", "hash").orderBy(*order))
+    earlier = Window.partitionBy("t", "hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy("t", "hash", "range").agg(latest.alias("last")).select("t", "hash", "range", F.max("last").over(earlier).alias("before"))
+    before = F.broadcast(before.where("before is not null"))  # at most one passage runs on into each range
+    found = dealt.withColumn("within", within).where("not writes").join(before, ["t", "hash", "range"], "left")
+    return found.select("id", "t", "sent", "level", "hash", F.coalesce("within", "before").alias("here"))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Add to each message (id, thread, sent, text) the one it replies to, and drop its quotes.
 
     Returns id, thread, sent, text (without quotes) and parent (null: starts a conversation).
-    A passage belongs to the message that wrote it first, in the same thread if one did, else
-    anywhere; only messages sent earlier count. Ids must be unique; a null thread is a thread
+    A quote belongs to the latest earlier message of the thread that wrote the passage; where no quote of any
+    level has one, to the first message anywhere that wrote it, if that was sent earlier. The shallowest level found counts. Ids must be unique; a null thread is a thread
     of its own, a null text is empty, and messages with a null sent time neither quote nor are quoted.
     """
     parsed = messages.select("id", F.coalesce(F.col("thread").cast("string"), F.lit("")).alias("t"), "thread", "sent", parse("text").alias("p"))
     parsed = parsed.select("id", "t", "thread", "sent", "p.body", "p.passages").checkpoint()
     passages = parsed.where(F.col("sent").isNotNull()).select("id", "t", "sent", F.explode("passages").alias("p")).select("id", "t", "sent", "p.level", "p.hash")
     # One row for each passage, so that a quote finds at most one message however often a text was written.
-    first = passages.where("level = 0").groupBy("t", "hash").agg(F.min(F.struct("sent", "id")).alias("here"))
-    anywhere = first.groupBy("hash").agg(F.min("here").alias("anywhere"))
-    quotes = passages.where("level = 1")
-    found = quotes.join(first, ["t", "hash"], "left").join(anywhere, "hash", "left")
-    earlier = lambda c: F.when(F.col(f"{c}.sent") < F.col("sent"), F.col(c))
+    anywhere = passages.where("level = 0").groupBy("hash").agg(F.min(F.struct("sent", "id")).alias("anywhere"))
+    found = latest_writers(passages).join(anywhere, "hash", "left")
+    elsewhere = F.when(F.col("anywhere.sent") < F.col("sent"), F.col("anywhere"))
     parents = (
-        found.select("id", F.coalesce(earlier("here"), earlier("anywhere")).alias("original"))
+        found.select("id", F.struct(F.col("here").isNotNull().alias("inside"), (-F.col("level")).alias("depth"), F.coalesce("here", elsewhere).alias("original")).alias("quoted"))
+        .where("quoted.original is not null")
         .groupBy("id")
-        .agg(F.max("original")["id"].alias("parent"))
+        .agg(F.max("quoted")["original"]["id"].alias("parent"))
     )
     return parsed.join(parents, "id", "left").select("id", "thread", "sent", F.col("body").alias("text"), "parent")
 
