@@ -1,8 +1,8 @@
 """Finding credentials in texts, and telling live ones from widely copied examples.
 
-Candidates are found by pattern. How many owners and repositories hold the
-same value then separates examples, which documentation spreads over many
-owners, from credentials of one owner. Random-looking values that no pattern names
+Candidates are found by pattern. How many owners hold the same value then
+separates examples, which documentation spreads over many owners, from
+credentials of one owner, however many repositories hold copies of these. Random-looking values that no pattern names
 count as secrets only if this ownership is narrow.
 """
 
@@ -62,11 +62,11 @@ def candidates(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([find_candidates(t) for t in series], dtype=object)
 
 
-def scan(docs: DataFrame, text: str, key: str, owner: str | Column, repository: str | Column, max_owners: int = 3, max_repositories: int = 20) -> DataFrame:
+def scan(docs: DataFrame, text: str, key: str, owner: str | Column, repository: str | Column, max_owners: int = 3) -> DataFrame:
     """The secrets of every text: one row for each row of ``docs`` with its key and ``secrets``.
 
     ``secrets`` lists kind, start, end, the value's SHA-256, how many owners and repositories hold the
-    value, and ``live``: no more than ``max_owners`` and ``max_repositories`` do. Pattern matches are
+    value, and ``live``: no more than ``max_owners`` do. Pattern matches are
     all listed, random-looking values only if live. Null owners or repositories count as
     one unnamed each. A null or empty text has an empty list. ``key`` must be unique; of rows
     that share a key or have none, each lists the secrets of all of them.
@@ -79,7 +79,7 @@ def scan(docs: DataFrame, text: str, key: str, owner: str | Column, repository:
     # Pairs are made distinct before they are counted, so a value in very many documents is summed up early.
     count = lambda c, name: spans.select("hash", c).distinct().groupBy("hash").agg(F.count("*").alias(name))
     known = spans.join(count("owner", "owners").join(count("repository", "repositories"), "hash"), "hash")
-    known = known.withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+    known = known.withColumn("live", F.col("owners") <= max_owners)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order")
     listed = (
         known.where(F.col("live") | (F.col("kind") != "random"))
