@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import cotraining, language_mixture, lexicon, near_duplicates, packing, repeated_passages, secret_scan, voronoi_knn, winnowing
+from roadflow.llm import complement_packing, cotraining, language_mixture, lexicon, near_duplicates, packing, repeated_passages, secret_scan, voronoi_knn, winnowing
 from roadflow.llm.tokenizer import tokenizer_file
 from roadflow.sources.tables import read_table
 
@@ -19,6 +19,13 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def pack_whole_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in as few sequences of 1024 tokens as can be, cut only if longer: one row for each piece, with the CRC-32 of its ids."""
+    packed = complement_packing.pack_whole(read_table(spark, tables_dir, "documents"), "text", "doc_id", tokenizer_file(), end_id=2)
+    length = (F.length("tokens") / 4).cast("long").alias("length")
+    return packed.select("doc_id", "piece", "start", length, F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind and all spans; a source is an owner, a document a repository."""
     found = secret_scan.scan(read_table(spark, tables_dir, "documents"), "text", "doc_id", "source", "doc_id")
