@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import seconds_between, utc_hour
-from roadflow.operators.kpis import CONGESTION_THRESHOLD, WINDOW, congestion_by_zone, speed_by_road
+from roadflow.operators.kpis import CONGESTION_THRESHOLD, WINDOW, congestion_by_zone, flatten_window, speed_by_road
+from roadflow.operators.quality import EARLIEST_VALID_TIME
 from roadflow.operators.sequences import consecutive_runs
 
+EARLIEST_MICROS = int(EARLIEST_VALID_TIME.timestamp() * 1_000_000)
+
 
 def congestion_episodes(readings: DataFrame, window: str = WINDOW, threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
     """Per zone, maximal runs of back-to-back windows that have congested readings."""
@@ -35,26 +38,39 @@ def slow_road_episodes(readings: DataFrame, below: float = 30.0, window: str = W
     ).drop("_run")
 
 
-def road_speed_recovery(readings: DataFrame, below: float = 30.0, share: float = 0.9, window: str = WINDOW) -> DataFrame:
-    """Per slow episode of a road, when its speed was first back to ``share`` of what is usual for the hour.
+def road_speed_recovery(readings: DataFrame, below: float = 30.0, shortfall: float = 1e-6, window: str = WINDOW) -> DataFrame:
+    """Per slow episode of a road, when its speed was first back to what is usual for the hour.
 
-    The usual speed is the road's mean speed at that UTC hour of day. Times are
-    starts of windows after the episode; both columns are null when the road did
-    not recover. The window runs per road over its KPI windows, bounded by the time span.
+    The usual speed is the road's mean speed at that UTC hour of day, over all days. ``recovered_at`` is the start of the first window after
+    the episode that reaches the usual speed of its hour, up to ``shortfall``; it is null, with ``usual_speed`` and ``recovery_minutes``, when the
+    road did not recover. Readings without a speed, and those timed before 2000 by a device reset, take no part. A null road is a road
+    of its own. All windows run over a road's KPI windows, not its readings, so they are bounded by the time span.
     """
-    at_hour = readings.where(F.col("event_time").isNotNull()).groupBy("road_id", utc_hour("event_time").alias("_hour"))
-    usual = at_hour.agg(F.avg("average_speed").alias("_usual"))
-    rows = speed_by_road(readings.where(F.col("road_id").isNotNull()), window).withColumn("_hour", utc_hour("window_start"))
-    back = F.when(F.col("avg_speed") >= F.lit(share) * F.col("_usual"), F.col("window_start"))
-    later = Window.partitionBy("road_id").orderBy("window_start").rowsBetween(1, Window.unboundedFollowing)
-    slow = rows.join(usual, ["road_id", "_hour"]).withColumn("_back", F.min(back).over(later)).where(F.col("avg_speed") < F.lit(below))
-    runs = consecutive_runs(slow, ["road_id"], "window_start", "window_end")
-    episodes = runs.groupBy("road_id", "_run").agg(
+    timed = readings.where(F.col("average_speed").isNotNull() & (F.unix_micros("event_time") >= F.lit(EARLIEST_MICROS)))
+    rows = flatten_window(
+        timed.groupBy(F.window("event_time", window).alias("window"), "road_id").agg(F.sum("average_speed").alias("_sum"), F.count("average_speed").alias("_n")),
+        "road_id",
+        ["_sum", "_n"],
+    )
+    hour = Window.partitionBy("road_id", utc_hour("window_start"))
+    rows = rows.withColumns({"avg_speed": F.col("_sum") / F.col("_n"), "_usual": F.sum("_sum").over(hour) / F.sum("_n").over(hour)})
+    reached = F.when(F.col("avg_speed") >= F.col("_usual") - F.lit(shortfall), F.struct("window_start", "_usual"))
+    later = Window.partitionBy("road_id").orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
+    slow = rows.withColumn("_back", F.min(reached).over(later)).where(F.col("avg_speed") < F.lit(below))
+    episodes = consecutive_runs(slow, ["road_id"], "window_start", "window_end").groupBy("road_id", "_run").agg(
         F.min("window_start").alias("episode_start"),
         F.max("window_end").alias("episode_end"),
-        F.max_by("_back", "window_start").alias("recovered_at"),
+        F.max_by("_back", "window_start").alias("_back"),
+    )
+    minutes = (seconds_between("episode_end", "_back.window_start") / 60).cast("long")
+    return episodes.select(
+        "road_id",
+        "episode_start",
+        "episode_end",
+        F.col("_back.window_start").alias("recovered_at"),
+        F.col("_back._usual").alias("usual_speed"),
+        minutes.alias("recovery_minutes"),
     )
-    return episodes.drop("_run").withColumn("recovery_seconds", seconds_between("episode_end", "recovered_at"))
 
 
 _ISLANDS = """
@@ -89,17 +105,21 @@ CONGESTION_EPISODES_SQL, SLOW_ROAD_EPISODES_SQL = _episode_sql()
 
 
 def _recovery_sql():
-    from roadflow.operators.kpis import _READINGS_UTC, SPEED_BY_ROAD_SQL
+    from roadflow.operators.kpis import _READINGS_UTC, _W2
 
+    rows = f"""
+SELECT road_id, {_W2} AS window_start, {_W2} + INTERVAL '2 minutes' AS window_end, avg(average_speed) AS avg_speed FROM r GROUP BY ALL
+"""
+    slow = SLOW_ROAD_EPISODES_SQL_TEMPLATE.format(islands=_ISLANDS.format(key="road_id", rows="SELECT * FROM w WHERE avg_speed < 30"))
     return f"""
-WITH u AS (SELECT road_id, hour(event_time) AS h, avg(average_speed) AS usual FROM {_READINGS_UTC} r
-           WHERE event_time IS NOT NULL GROUP BY ALL),
-g AS (SELECT s.road_id, s.window_start FROM ({SPEED_BY_ROAD_SQL}) s
-      JOIN u ON s.road_id = u.road_id AND hour(s.window_start) = u.h WHERE s.avg_speed >= 0.9 * u.usual),
-e AS (SELECT road_id, episode_start, episode_end FROM ({SLOW_ROAD_EPISODES_SQL}) x WHERE road_id IS NOT NULL)
-SELECT e.road_id, episode_start, episode_end, min(g.window_start) AS recovered_at,
-       (epoch_us(min(g.window_start)) - epoch_us(episode_end)) / 1e6 AS recovery_seconds
-FROM e LEFT JOIN g ON e.road_id = g.road_id AND g.window_start >= e.episode_end
+WITH r AS (SELECT * FROM {_READINGS_UTC} x WHERE average_speed IS NOT NULL AND event_time >= TIMESTAMP '2000-01-01'),
+w AS ({rows}),
+u AS (SELECT road_id, hour(event_time) AS h, avg(average_speed) AS usual FROM r GROUP BY ALL),
+g AS (SELECT w.road_id, w.window_start, u.usual FROM w JOIN u ON w.road_id IS NOT DISTINCT FROM u.road_id AND hour(w.window_start) = u.h
+      WHERE w.avg_speed >= u.usual - 0.000001)
+SELECT e.road_id, episode_start, episode_end, min(g.window_start) AS recovered_at, arg_min(g.usual, g.window_start) AS usual_speed,
+       date_diff('minute', episode_end, min(g.window_start)) AS recovery_minutes
+FROM ({slow}) e LEFT JOIN g ON e.road_id IS NOT DISTINCT FROM g.road_id AND g.window_start >= e.episode_end
 GROUP BY e.road_id, episode_start, episode_end
 """
 

@@ -84,6 +84,28 @@ def distinct_sensors_by_zone_hour(readings: DataFrame) -> DataFrame:
     )
 
 
+def sensor_speed_bias(readings: DataFrame, max_speed: float = 200.0) -> DataFrame:
+    """Each sensor's mean speed against that of other sensors on the same road in the same UTC hour.
+
+    What the others measured is the hour's sum less the sensor's own, so readings are reduced to one row for each
+    sensor, road and hour, and never paired. A reading without such peers is left out.
+    """
+    ids = F.col("sensor_id").isNotNull() & F.col("road_id").isNotNull() & F.col("event_time").isNotNull()
+    valid = readings.where(ids & F.col("average_speed").between(0, max_speed))
+    own = valid.groupBy("sensor_id", "road_id", utc_hour_start("event_time").alias("hour")).agg(
+        F.count("*").alias("n"), F.sum("average_speed").alias("sum")
+    )
+    all_sensors = Window.partitionBy("road_id", "hour")
+    others = own.withColumns({"others": F.sum("n").over(all_sensors) - F.col("n"), "others_sum": F.sum("sum").over(all_sensors) - F.col("sum")})
+    met = others.where(F.col("others") > 0).withColumn("peers", F.greatest(F.col("others_sum"), F.lit(0.0)) / F.col("others"))
+    speeds = met.groupBy("sensor_id").agg(
+        F.sum("n").alias("readings"),
+        (F.sum("sum") / F.sum("n")).alias("own_speed"),
+        (F.sum(F.col("n") * F.col("peers")) / F.sum("n")).alias("peer_speed"),
+    )
+    return speeds.withColumn("speed_ratio", F.try_divide("own_speed", "peer_speed"))
+
+
 _R = "(SELECT * REPLACE (CAST(event_time AS TIMESTAMP) AS event_time) FROM sensor_readings)"
 
 SENSOR_DAILY_ACTIVITY_SQL = f"""
@@ -206,3 +228,14 @@ SELECT h.sensor_id, h.hour_start, h.readings, u.usual_readings, h.readings / u.u
             ELSE 'normal' END AS status
 FROM a h JOIN u ON h.sensor_id = u.sensor_id AND hour(h.hour_start) = u.hod
 """
+
+SENSOR_SPEED_BIAS_SQL = f"""
+WITH r AS (SELECT sensor_id, road_id, date_trunc('hour', event_time) AS h, average_speed AS v FROM {_R} x
+           WHERE sensor_id IS NOT NULL AND road_id IS NOT NULL AND event_time IS NOT NULL AND average_speed BETWEEN 0 AND 200),
+s AS (SELECT sensor_id, road_id, h, count(*) AS n, sum(v) AS t FROM r GROUP BY ALL),
+p AS (SELECT a.sensor_id, a.n, a.t, sum(b.t) / sum(b.n) AS peer
+      FROM s a JOIN s b ON a.road_id = b.road_id AND a.h = b.h AND a.sensor_id <> b.sensor_id GROUP BY a.sensor_id, a.road_id, a.h, a.n, a.t)
+SELECT sensor_id, sum(n)::BIGINT AS readings, sum(t) / sum(n) AS own_speed, sum(n * peer) / sum(n) AS peer_speed,
+       CASE WHEN sum(n * peer) <> 0 THEN sum(t) / sum(n * peer) END AS speed_ratio
+FROM p GROUP BY sensor_id
+"""

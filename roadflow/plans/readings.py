@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import episodes, kpis, profiles, quality, sensors, stats
+from roadflow.operators import episodes, kpis, profiles, quality, sensors, spillover, stats
 from roadflow.session import use_utc
 from roadflow.sources.tables import read_readings
 
@@ -196,3 +196,13 @@ def zone_incident_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def road_speed_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time each road takes to return to its usual speed after slow traffic."""
     return episodes.road_speed_recovery(_readings(spark, tables_dir))
+
+
+def congestion_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which district's congestion goes with that of another 2 to 10 minutes later."""
+    return spillover.congestion_spillover(_readings(spark, tables_dir))
+
+
+def sensor_speed_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's speeds against those of others on the same road in the same hour."""
+    return sensors.sensor_speed_bias(_readings(spark, tables_dir))

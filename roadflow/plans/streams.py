@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import kpis, quality
+from roadflow.operators import curation, kpis, quality
 from roadflow.schemas import KPI_LINE_SCHEMA, MESSAGE_SCHEMA, READING_COLUMNS
-from roadflow.session import stream_state_partitions, use_utc, work_path
+from roadflow.session import ROCKSDB, stream_state_partitions, use_utc, work_path
 from roadflow.sources.tables import read_readings, stream_table
 from roadflow.sources.versions import commit, new_version
+from roadflow.streaming import alerts
 from roadflow.streaming import gauges as live
 from roadflow.streaming import ingest
 from roadflow.streaming.kpi_streams import (
@@ -93,6 +94,17 @@ def dedup_readings_stream(spark: SparkSession, tables_dir: str, work_dir: str |
     return spark.read.parquet(f"{work_dir}/out").select(*READING_COLUMNS)
 
 
+def congestion_alert_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Changes of each district's congestion alert: raised, escalated, eased and cleared, also by windows without readings."""
+    use_utc(spark)
+    work_dir = work_dir or work_path(spark, "congestion_alerts")
+    with stream_state_partitions(spark, provider=ROCKSDB):
+        changes = alerts.congestion_alert_changes(reading_stream(spark, tables_dir))
+        query = alerts.write_alert_changes(changes, f"{work_dir}/out", f"{work_dir}/checkpoint", available_now=True)
+    await_all(spark, [query])
+    return spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{work_dir}/out")
+
+
 def live_gauges(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Current gauges kept by an update-mode stateful stream over the KPI sink lines."""
     use_utc(spark)
@@ -160,3 +172,18 @@ def dedup_readings(spark: SparkSession, tables_dir: str, out_path: str | None =
     version = new_version(out_path or work_path(spark, "deduplicated_readings"))
     quality.dedup_readings(read_readings(spark, tables_dir)).write.parquet(version)
     return spark.read.parquet(version).select(*READING_COLUMNS, "copies")
+
+
+def curate_readings(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the clean reading table, partitioned by event date, and a quarantine with the failed rule; return the clean one.
+
+    Each run writes a new version below ``out_root`` with the tables ``clean`` and ``quarantine``; it replaces
+    the earlier one for readers (``latest_version``) once both are written.
+    """
+    use_utc(spark)
+    clean, quarantine = curation.curate_readings(read_readings(spark, tables_dir))
+    version = new_version(out_root or work_path(spark, "curated_readings"))
+    clean.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{version}/clean")
+    quarantine.write.parquet(f"{version}/quarantine")
+    commit(spark, version)
+    return spark.read.schema(clean.schema).parquet(f"{version}/clean").select(*clean.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.operators import corrections
 from roadflow.operators.stats import SKETCH_ACCURACY, exact_rank_values
 from roadflow.session import cut_lineage, use_utc, work_path
 from roadflow.sources import messages as msg
@@ -96,6 +97,11 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.late_readings(_messages(spark, tables_dir))
 
 
+def late_kpi_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI windows that late messages left wrong or unpublished, with both values."""
+    return corrections.late_kpi_corrections(_messages(spark, tables_dir))
+
+
 def read_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of the raw landing zone with the fixed schema."""
     return raw_zone.read_raw_zone(_raw(spark, tables_dir))

@@ -54,8 +54,22 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def write_small(df, name: str):
+    """Write a lookup table to a work folder and read it back.
+
+    The planner then knows its true size: a join broadcasts it only while it is
+    below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def stream_state_partitions(spark: SparkSession, partitions: int | None = None):
+def stream_state_partitions(spark: SparkSession, partitions: int | None = None, provider: str | None = None):
     """Start streaming queries with state sized to the cluster's cores.
 
     A stream fixes its shuffle and state partition count in its checkpoint
@@ -63,12 +77,20 @@ def stream_state_partitions(spark: SparkSession, partitions: int | None = None):
     (default: the cluster's default parallelism) instead of the session's
     batch setting; each query keeps its own copy of the conf, so the session
     value is restored on leaving the block. Resumed checkpoints keep the count
-    they were created with.
+    they were created with. ``roadflow.stream.statePartitions`` sets another
+    default for the session: on a large cluster, a stream with little state needs far fewer partitions
+    than there are cores. ``provider`` names the state store's class; queries
+    with timers and keyed state of their own need ``ROCKSDB``.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    default = spark.conf.get("roadflow.stream.statePartitions", None) or spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(partitions or default)}
+    if provider:
+        settings["spark.sql.streaming.stateStore.providerClass"] = provider
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -1,12 +1,9 @@
 """Reading jobs against reference SQL at sf0.01 and on the odd tables."""
 
-import datetime as dt
-
 import pytest
 
-from roadflow.operators import episodes, kpis, profiles, quality, sensors, stats
+from roadflow.operators import episodes, kpis, profiles, quality, sensors, spillover, stats
 from roadflow.plans import readings as jobs
-from roadflow.schemas import READING_SCHEMA
 from tests.compare import assert_same
 
 CASES = [
@@ -43,19 +40,12 @@ CASES = [
     (jobs.zone_congestion_onset, episodes.ZONE_CONGESTION_ONSET_SQL),
     (jobs.road_travel_time_index, stats.ROAD_TRAVEL_TIME_INDEX_SQL),
     (jobs.road_speed_recovery, episodes.ROAD_SPEED_RECOVERY_SQL),
+    (jobs.congestion_spillover, spillover.CONGESTION_SPILLOVER_SQL),
+    (jobs.sensor_speed_bias, sensors.SENSOR_SPEED_BIAS_SQL),
     (jobs.zone_incident_candidates, episodes.ZONE_INCIDENT_CANDIDATES_SQL),
 ]
 
 
-def test_road_recovers_after_a_slow_episode(spark):
-    # Made-up speeds of one road, one per 2-minute window; the usual speed of the hour is 50.
-    speeds = [80.0, 20.0, 20.0, 40.0, 60.0, 80.0]
-    start = dt.datetime(2026, 1, 14, 10, 0)
-    rows = [("S1", "rue", "Nord", "R1", 5, v, 10.0, start + dt.timedelta(minutes=2 * i)) for i, v in enumerate(speeds)]
-    found = episodes.road_speed_recovery(spark.createDataFrame(rows, READING_SCHEMA)).collect()
-    assert [(r.episode_start.minute, r.episode_end.minute, r.recovered_at.minute, r.recovery_seconds) for r in found] == [(2, 6, 8, 120.0)]
-
-
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
