@@ -39,12 +39,19 @@ READING_FIELDS = {
 
 def parse_variant(text: Column) -> Column:
     """The payload as a VARIANT, null when it is not valid JSON."""
-    # The parser stops at the end of the first value; an end mark shows whether more text follows it.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
-    whole = (F.try_variant_get(marked, "$[1]", "string") == "#end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    # The parser stops at the end of the first value; an end mark, the text's own hash, shows whether more text follows it.
+    mark = F.xxhash64(text).cast("string")
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = (F.try_variant_get(marked, "$[1]", "string") == mark) & F.try_variant_get(marked, "$[2]", "variant").isNull()
     return F.when(whole, F.variant_get(marked, "$[0]", "variant"))
 
 
+def keep_last_of_repeated_names(df: DataFrame) -> DataFrame:
+    """Have the session take the last value of a name that an object repeats, as JSON readers do, instead of rejecting the object."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def variant_type(v: Column) -> Column:
     """Variant type name, e.g. STRING, BIGINT, DECIMAL(3,1), OBJECT<...>, VOID."""
     return F.schema_of_variant(v)
@@ -117,7 +124,7 @@ def typed_records(
     paths = paths or {}
     # A parsed document whose text opens with a brace is an object; testing the
     # prefix avoids walking a large object just to learn its type.
-    parsed = df.select(*keep, parse_variant(text).alias("_v"), text.rlike(r"^\s*\{").alias("_brace"))
+    parsed = keep_last_of_repeated_names(df).select(*keep, parse_variant(text).alias("_v"), text.rlike(r"^\s*\{").alias("_brace"))
     obj = F.col("_v").isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))
     located = parsed.select(
         *keep,

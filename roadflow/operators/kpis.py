@@ -372,3 +372,14 @@ GROUP BY ALL
 
 
 TRAFFIC_BY_ZONE_KEY_SQL = _zone_key_sql()
+
+OPEN_STREAM_WINDOWS_SQL = f"""
+WITH b AS ({BACKFILL_KPI_TABLES_SQL}), r AS (SELECT * FROM {_READINGS_UTC} x WHERE event_time IS NOT NULL),
+m AS (SELECT 'traffic_by_zone' AS kpi, zone AS label, {_W2} AS s, count(vehicle_count) AS measured FROM r GROUP BY ALL
+      UNION ALL SELECT 'speed_by_road', road_id, {_W2}, count(average_speed) FROM r GROUP BY ALL
+      UNION ALL SELECT 'congestion_by_zone', zone, {_W2}, count(*) FROM r WHERE occupancy_rate > 70 GROUP BY ALL)
+SELECT o.kpi, o.label, o.window_start, o.window_end, b.value, m.measured
+FROM ({OPEN_KPI_WINDOWS_SQL}) o
+JOIN b ON o.kpi = b.kpi AND o.label IS NOT DISTINCT FROM b.label AND o.window_start = b.window_start
+JOIN m ON o.kpi = m.kpi AND o.label IS NOT DISTINCT FROM m.label AND o.window_start = m.s
+"""

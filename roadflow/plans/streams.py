@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import curation, kpis, quality
+from roadflow.plans.sinks import KPI_ROOT
 from roadflow.schemas import KPI_LINE_SCHEMA, MESSAGE_SCHEMA, READING_COLUMNS
 from roadflow.session import ROCKSDB, stream_state_partitions, use_utc, work_path
+from roadflow.sources.kpi_sink import lines_below
 from roadflow.sources.tables import read_readings, stream_table
 from roadflow.sources.versions import commit, new_version
 from roadflow.streaming import alerts
 from roadflow.streaming import gauges as live
-from roadflow.streaming import ingest
+from roadflow.streaming import ingest, kpi_streams
 from roadflow.streaming.kpi_streams import (
     await_all,
     read_kpi_sink,
@@ -76,6 +78,13 @@ def traffic_kpi_streams(spark: SparkSession, tables_dir: str, work_dir: str | No
     return read_kpi_sinks_long(spark, f"{work_dir}/out")
 
 
+def open_stream_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the three KPI streams over the reading stream; return the windows that they still hold open, from their state."""
+    work_dir = work_dir or work_path(spark, "kpi_streams")
+    traffic_kpi_streams(spark, tables_dir, work_dir)
+    return kpi_streams.open_stream_windows(spark, f"{work_dir}/checkpoints")
+
+
 def dedup_readings_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct readings from the reading stream, de-duplication state bounded by a 2-minute watermark."""
     use_utc(spark)
@@ -109,7 +118,7 @@ def live_gauges(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
     """Current gauges kept by an update-mode stateful stream over the KPI sink lines."""
     use_utc(spark)
     work_dir = work_dir or work_path(spark, "live_gauges")
-    lines = stream_table(spark, tables_dir, "kpi_lines", KPI_LINE_SCHEMA)
+    lines = lines_below(stream_table(spark, tables_dir, "kpi_lines", KPI_LINE_SCHEMA), KPI_ROOT)
     with stream_state_partitions(spark):
         query = live.serve_live_gauges(lines, f"{work_dir}/serving", f"{work_dir}/checkpoint", available_now=True)
     await_all(spark, [query])

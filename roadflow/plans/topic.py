@@ -23,9 +23,12 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(use_utc(spark), tables_dir, "raw_files")
 
 
-def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every reading as a keyless UTF-8 JSON message."""
-    return msg.publish_readings(read_readings(use_utc(spark), tables_dir))
+def publish_readings(spark: SparkSession, tables_dir: str, servers: str | None = None, topic_name: str = "sensor-readings") -> DataFrame:
+    """Every reading as a keyless UTF-8 JSON message, sent to the topic if broker addresses (``servers``) are given."""
+    messages = msg.publish_readings(read_readings(use_utc(spark), tables_dir))
+    if servers:
+        msg.write_topic(messages, servers, topic_name)
+    return messages
 
 
 def consume_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

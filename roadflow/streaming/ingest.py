@@ -57,9 +57,11 @@ def consume_to_tables(
 
 
 def dedup_stream(readings: DataFrame, delay: str = "2 minutes") -> DataFrame:
-    """Drop repeated readings; the watermark on event time bounds the de-duplication state."""
-    return (
-        readings.where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", delay)
-        .dropDuplicates(READING_COLUMNS)
-    )
+    """Drop repeated readings; the watermark on event time bounds the de-duplication state.
+
+    A stream's first watermark is 1970-01-01 00:00:00, and rows up to it count as late. Devices send such times after a
+    reset, so the watermark runs on a copy of the event time that is never earlier than a second after it.
+    """
+    clock = F.greatest("event_time", F.timestamp_seconds(F.lit(1)))
+    timed = readings.where(F.col("event_time").isNotNull()).withColumn("_clock", clock).withWatermark("_clock", delay)
+    return timed.dropDuplicates([*READING_COLUMNS, "_clock"]).drop("_clock")

@@ -8,7 +8,10 @@ checkpoint, state and watermark, as three separate queries.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.operators import kpis
@@ -127,6 +130,23 @@ def run_pipeline(spark: SparkSession, stream: DataFrame, out_root: str, checkpoi
             raise q.exception()
 
 
+def open_stream_windows(spark: SparkSession, checkpoint_root: str) -> DataFrame:
+    """Windows that the KPI queries hold in their state, not yet published, with their value so far.
+
+    Reads the state store below the queries' checkpoints as of their last finished batch, so it may be
+    asked while they run. ``measured`` counts the readings behind the value.
+    """
+
+    def held(kpi: str) -> DataFrame:
+        state = spark.read.format("statestore").load(f"{checkpoint_root}/{kpi}")
+        count = F.col("value.count")
+        value = count.cast("double") if kpi == "congestion_by_zone" else F.try_divide("value.sum", count)
+        window = [F.col(f"key.window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
+        return state.select(F.lit(kpi).alias("kpi"), F.col(f"key.{KPI_LABELS[kpi][0]}").alias("label"), *window, value.alias("value"), count.alias("measured"))
+
+    return reduce(DataFrame.unionByName, map(held, KPIS))
+
+
 def read_kpi_sink(spark: SparkSession, path: str, kpi: str) -> DataFrame:
     """Read one KPI sink directory back with its schema."""
     label, measure = KPI_LABELS[kpi]
