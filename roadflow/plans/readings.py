@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import episodes, kpis, profiles, quality, sensors, spillover, stats
+from roadflow.operators import episodes, kpis, profiles, quality, road_studies, sensors, spillover, stats
 from roadflow.session import use_utc
 from roadflow.sources.tables import read_readings
 
@@ -206,3 +208,13 @@ def congestion_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_speed_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor's speeds against those of others on the same road in the same hour."""
     return sensors.sensor_speed_bias(_readings(spark, tables_dir))
+
+
+def full_day_traffic_by_road(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each road's traffic per day, raised to a full day where hours are missing."""
+    return road_studies.full_day_traffic_by_road(_readings(spark, tables_dir))
+
+
+def road_before_after_study(spark: SparkSession, tables_dir: str, change_date: dt.datetime = road_studies.CHANGE_DATE) -> DataFrame:
+    """Each road's speed in the weeks before and after a change, against all other roads."""
+    return road_studies.road_before_after_study(_readings(spark, tables_dir), change_date)

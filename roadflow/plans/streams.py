@@ -9,17 +9,22 @@ again with the same ``work_dir`` resumes from the checkpoints.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.operators import curation, kpis, quality
 from roadflow.plans.sinks import KPI_ROOT
-from roadflow.schemas import KPI_LINE_SCHEMA, MESSAGE_SCHEMA, READING_COLUMNS
+from roadflow.schemas import KPI_LABELS, KPI_LINE_SCHEMA, MESSAGE_SCHEMA, READING_COLUMNS
 from roadflow.session import ROCKSDB, stream_state_partitions, use_utc, work_path
 from roadflow.sources.kpi_sink import lines_below
 from roadflow.sources.tables import read_readings, stream_table
-from roadflow.sources.versions import commit, new_version
+from roadflow.sources.messages import timed_messages
+from roadflow.sources.versions import commit, latest_version, new_version
 from roadflow.streaming import alerts
 from roadflow.streaming import gauges as live
+from roadflow.streaming import handover as kpi_handover
 from roadflow.streaming import ingest, kpi_streams
 from roadflow.streaming.kpi_streams import (
     await_all,
@@ -31,6 +36,9 @@ from roadflow.streaming.kpi_streams import (
     write_kpi,
 )
 
+#: When the KPI job of ``kpi_job_handover`` is replaced.
+HANDOVER = dt.datetime(2026, 1, 14, 8, 30, tzinfo=dt.timezone.utc)
+
 
 def _single_kpi_stream(spark: SparkSession, tables_dir: str, kpi: str, clock: str, work_dir: str | None) -> DataFrame:
     use_utc(spark)
@@ -85,6 +93,33 @@ def open_stream_windows(spark: SparkSession, tables_dir: str, work_dir: str | No
     return kpi_streams.open_stream_windows(spark, f"{work_dir}/checkpoints")
 
 
+def kpi_job_handover(spark: SparkSession, tables_dir: str, handover: dt.datetime = HANDOVER, work_dir: str | None = None) -> DataFrame:
+    """Run the KPI job over messages sent before ``handover``, replace it by one with a new checkpoint, and return all windows published.
+
+    Running it again with the same ``work_dir`` resumes the new job.
+    """
+    use_utc(spark)
+    work_dir = work_dir or work_path(spark, "kpi_handover")
+    messages = stream_table(spark, tables_dir, "traffic_messages", MESSAGE_SCHEMA)
+    typed = lambda rows: timed_messages(rows, ["zone", "road_id", "vehicle_count", "average_speed", "occupancy_rate"])
+    old, new, handed = f"{work_dir}/old", f"{work_dir}/new", f"{work_dir}/handed-over"
+    with stream_state_partitions(spark):
+        if latest_version(spark, handed) is None:
+            await_all(spark, start_kpi_streams(typed(messages.where(F.col("timestamp") < F.lit(handover))), f"{old}/out", f"{old}/checkpoints", trigger=None))
+            version = new_version(handed)
+            kpi_handover.hand_over(spark, f"{old}/checkpoints", version)
+            commit(spark, version)
+        version, queries = latest_version(spark, handed), []
+        for kpi in KPI_LABELS:
+            rest = typed(messages.where(F.col("timestamp") >= F.lit(handover)))
+            held = spark.readStream.schema(kpi_handover.PART_SCHEMA).parquet(f"{version}/{kpi}")
+            watermark = kpi_handover.final_watermark(spark, f"{old}/checkpoints/{kpi}")
+            queries.append(write_kpi(kpi_handover.continued_kpi(rest, held, kpi, watermark), f"{new}/out/{kpi}", f"{new}/checkpoints/{kpi}", trigger=None))
+    await_all(spark, queries)
+    published = [read_kpi_sinks_long(spark, f"{job}/out").withColumn("published_by", F.lit(name)) for job, name in ((old, "old"), (new, "new"))]
+    return published[0].unionByName(published[1])
+
+
 def dedup_readings_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct readings from the reading stream, de-duplication state bounded by a 2-minute watermark."""
     use_utc(spark)

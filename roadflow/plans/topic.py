@@ -105,6 +105,22 @@ def late_kpi_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.late_kpi_corrections(_messages(spark, tables_dir))
 
 
+def kpi_clock_restatement(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Correct the times of sensors whose clocks run hours off, and restate the KPI windows that this changes; return these.
+
+    Each run writes a new version below ``out_root``: ``readings`` with their corrected event times, and ``kpis``, the KPI tables in long form, in
+    which changed windows have their new value and those left empty are gone.
+    """
+    msgs = cut_lineage(corrections.restate_clocks(_messages(spark, tables_dir), sensor_clock_skew(spark, tables_dir)))
+    version = new_version(out_root or work_path(spark, "restated_clocks"))
+    reported = ["event_time", "timestamp", "hours"]
+    msgs.drop(*reported).withColumnRenamed("corrected_time", "event_time").write.parquet(f"{version}/readings")
+    windows = cut_lineage(corrections.restated_windows(msgs))
+    windows.where("feeding > 0").select("kpi", "label", "window_start", "window_end", F.col("corrected_value").alias("value")).write.parquet(f"{version}/kpis")
+    commit(spark, version)
+    return windows.where("messages_left + messages_entered > 0").drop("feeding")
+
+
 def read_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of the raw landing zone with the fixed schema."""
     return raw_zone.read_raw_zone(_raw(spark, tables_dir))

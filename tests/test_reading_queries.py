@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadflow.operators import episodes, kpis, profiles, quality, sensors, spillover, stats
+from roadflow.operators import episodes, kpis, profiles, quality, road_studies, sensors, spillover, stats
 from roadflow.plans import readings as jobs
 from tests.compare import assert_same
 
@@ -41,6 +41,8 @@ CASES = [
     (jobs.road_travel_time_index, stats.ROAD_TRAVEL_TIME_INDEX_SQL),
     (jobs.road_speed_recovery, episodes.ROAD_SPEED_RECOVERY_SQL),
     (jobs.congestion_spillover, spillover.CONGESTION_SPILLOVER_SQL),
+    (jobs.full_day_traffic_by_road, road_studies.FULL_DAY_TRAFFIC_BY_ROAD_SQL),
+    (jobs.road_before_after_study, road_studies.ROAD_BEFORE_AFTER_STUDY_SQL),
     (jobs.sensor_speed_bias, sensors.SENSOR_SPEED_BIAS_SQL),
     (jobs.zone_incident_candidates, episodes.ZONE_INCIDENT_CANDIDATES_SQL),
 ]
