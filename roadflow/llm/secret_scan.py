@@ -62,47 +62,57 @@ def candidates(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([find_candidates(t) for t in series], dtype=object)
 
 
-def scan(docs: DataFrame, text: str, key: str, owner: str | Column, repository: str | Column, max_owners: int = 3) -> DataFrame:
-    """The secrets of every text: one row for each row of ``docs`` with its key and ``secrets``.
+def mark_of(text: str | Column) -> Column:
+    """Tells texts under one key apart; alike texts have alike secrets."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
-    ``secrets`` lists kind, start, end, the value's SHA-256, how many owners and repositories hold the
-    value, and ``live``: no more than ``max_owners`` do. Pattern matches are
-    all listed, random-looking values only if live. Null owners or repositories count as
-    one unnamed each. A null or empty text has an empty list. ``key`` must be unique; of rows
-    that share a key or have none, each lists the secrets of all of them.
-    """
+
+def secrets_of(docs: DataFrame, text: str, key: str, owner: str | Column, repository: str | Column, max_owners: int) -> DataFrame:
+    """The listed secrets of each key and text that has any: ``key``, ``mark``, ``secrets``."""
     named = lambda c: F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(""))
-    found = docs.select(F.col(key).alias("key"), named(owner).alias("owner"), named(repository).alias("repository"), candidates(text).alias("found"))
-    spans = found.where(F.size("found") > 0).select("key", "owner", "repository", F.explode("found").alias("s"))
-    spans = spans.select("key", "owner", "repository", "s.kind", "s.start", "s.end", F.sha2("s.value", 256).alias("hash"))
+    found = docs.select(F.col(key).alias("key"), mark_of(text).alias("mark"), named(owner).alias("owner"), named(repository).alias("repository"), candidates(text).alias("found"))
+    spans = found.where(F.size("found") > 0).select("key", "mark", "owner", "repository", F.explode("found").alias("s"))
+    spans = spans.select("key", "mark", "owner", "repository", "s.kind", "s.start", "s.end", F.sha2("s.value", 256).alias("hash"))
     spans = spans.checkpoint()  # both the counts and the spans need it; texts are scanned once
     # Pairs are made distinct before they are counted, so a value in very many documents is summed up early.
     count = lambda c, name: spans.select("hash", c).distinct().groupBy("hash").agg(F.count("*").alias(name))
-    known = spans.join(count("owner", "owners").join(count("repository", "repositories"), "hash"), "hash")
+    own = spans.select("key", "mark", "kind", "start", "end", "hash").distinct()  # once for rows that repeat key and text
+    known = own.join(count("owner", "owners").join(count("repository", "repositories"), "hash"), "hash")
     known = known.withColumn("live", F.col("owners") <= max_owners)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order")
-    listed = (
-        known.where(F.col("live") | (F.col("kind") != "random"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", order, "end", "kind", "hash", "owners", "repositories", "live"))).alias("secrets"))
-    )
+    listed = F.sort_array(F.collect_list(F.struct("start", order, "end", "kind", "hash", "owners", "repositories", "live")))
+    return known.where(F.col("live") | (F.col("kind") != "random")).groupBy("key", "mark").agg(listed.alias("secrets"))
+
+
+def scan(docs: DataFrame, text: str, key: str, owner: str | Column, repository: str | Column, max_owners: int = 3) -> DataFrame:
+    """The secrets of every text: one row for each row of ``docs`` with its key and ``secrets``.
+
+    ``secrets`` lists kind, start, end, the value's SHA-256, how many owners and repositories hold the
+    value, and ``live``: no more than ``max_owners`` do. Pattern matches are
+    all listed, random-looking values only if live. Null owners or repositories count as
+    one unnamed each. A null or empty text has an empty list. Rows may repeat a key or have none: each lists the secrets of its own text.
+    """
+    listed = secrets_of(docs, text, key, owner, repository, max_owners)
     none = F.array().cast(listed.schema["secrets"].dataType)
-    return docs.select(key).join(listed, docs[key].eqNullSafe(listed["key"]), "left").select(docs[key], F.coalesce("secrets", none).alias("secrets"))
+    rows = docs.select(F.col(key).alias("own_key"), mark_of(text).alias("own_mark"))
+    found = rows.join(listed, F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_mark") == F.col("mark")), "left")
+    return found.select(F.col("own_key").alias(key), F.coalesce("secrets", none).alias("secrets"))
 
 
-def redact(docs: DataFrame, text: str, key: str, owner: str | Column, repository: str | Column, mark: str = "[secret]") -> DataFrame:
+def redact(docs: DataFrame, text: str, key: str, owner: str | Column, repository: str | Column, mark: str = "[secret]", max_owners: int = 3) -> DataFrame:
     """``docs`` with every live secret in ``text`` replaced by ``mark``; copied examples stay.
 
-    Rows without live secrets, null texts among them, stay as they are.
+    Rows without live secrets, null texts among them, stay as they are. Rows may repeat a key or have none, and other columns may have any name.
     """
-    live = F.filter("secrets", lambda s: s["live"])
-    found = scan(docs, text, key, owner, repository).select(F.col(key).alias("_key"), live.alias("_secrets")).where(F.size("_secrets") > 0)
+    found = secrets_of(docs, text, key, owner, repository, max_owners)
+    found = found.select("key", "mark", F.filter("secrets", lambda s: s["live"]).alias("secrets")).where(F.size("secrets") > 0)
+    own = F.col("row")[text]
     # What lies between secrets is kept; a secret that starts within the one before adds only its rest.
     step = lambda done, s: F.struct(
-        F.when(s["start"] >= done["at"], F.concat(done["text"], F.col(text).substr(done["at"] + 1, s["start"] - done["at"]), F.lit(mark))).otherwise(done["text"]).alias("text"),
+        F.when(s["start"] >= done["at"], F.concat(done["text"], own.substr(done["at"] + 1, s["start"] - done["at"]), F.lit(mark))).otherwise(done["text"]).alias("text"),
         F.greatest(done["at"], s["end"]).alias("at"),
     )
-    clean = F.aggregate("_secrets", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), step, lambda done: F.concat(done["text"], F.col(text).substr(done["at"] + 1, F.length(text))))
-    return docs.join(found, docs[key].eqNullSafe(F.col("_key")), "left").select(
-        *[F.when(F.col("_secrets").isNull(), docs[c]).otherwise(clean).alias(c) if c == text else docs[c] for c in docs.columns]
-    )
+    clean = F.aggregate("secrets", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), step, lambda done: F.concat(done["text"], own.substr(done["at"] + 1, F.length(own))))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(found, F.col("row")[key].eqNullSafe(F.col("key")) & (mark_of(own) == F.col("mark")), "left")
+    return joined.select(*[(F.when(F.col("secrets").isNull(), own).otherwise(clean) if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
