@@ -1,9 +1,9 @@
 """Byte-level BPE encoding of whole texts, word by word, equal to the tokenizers library.
 
 Words repeat, so a worker keeps the ids of the words it has met (up to a bound)
-and merges only new ones. Texts that need more than the plain split into
-words (special tokens, characters outside Latin letters and ASCII) go to the
-library itself.
+and merges only new ones. Texts of Latin letters and ASCII are split by a quicker pattern than others. Only a text
+with a character that Unicode had not assigned when Python's tables were made goes to the library itself: whether it is a letter
+depends on the library's own tables.
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
+import regex
 
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
-#: The byte-level split for texts made of the characters in PLAIN.
+#: The byte-level split into words, and the same for texts made of the characters in PLAIN.
+ALL_WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WORDS = re.compile(rf" ?[{LETTERS}]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\s0-9{LETTERS}]+|\s+(?!\S)|\s+")
 PLAIN = bytes(c for c in range(256) if c in b"\t\n\r" or 32 <= c < 127 or re.fullmatch(f"[{LETTERS}]", chr(c)))
 
@@ -54,7 +57,9 @@ class WordEncoder:
         special = {t["content"] for t in parsed["added_tokens"]}
         self.bytes_of = {i: bytes(of[c] for c in t) for t, i in vocab.items() if t not in special}
         self.bytes_of |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
-        self.special = re.compile("|".join(map(re.escape, special))) if special else re.compile("(?!)")
+        self.special = re.compile(f"({'|'.join(map(re.escape, special))})") if special else re.compile("((?!))")
+        self.special_ids = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in parsed["added_tokens"]}
+        self.assigned: set[str] = set()
         ranks = {self.bytes_of[i]: i for t, i in vocab.items() if t not in special}
         self.merge = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.spec = spec
@@ -71,19 +76,25 @@ class WordEncoder:
         return library
 
     def words(self, text: str) -> list[str] | None:
-        """The text's words, or None if the plain split does not hold for it."""
+        """The text's words, special tokens among them, or None if it holds an unassigned character."""
         try:
-            plain = not text.encode("latin-1").translate(None, PLAIN)
+            pattern = ALL_WORDS if text.encode("latin-1").translate(None, PLAIN) else WORDS
         except UnicodeEncodeError:
-            return None
-        return WORDS.findall(text) if plain and not self.special.search(text) else None
+            pattern, new = ALL_WORDS, set(text) - self.assigned
+            if any(unicodedata.category(c) == "Cn" for c in new):
+                return None
+            self.assigned |= new
+        if not self.special.search(text):
+            return pattern.findall(text)
+        parts = self.special.split(text)  # every second one is a special token
+        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else pattern.findall(part))]
 
     def learn(self, new: list[str]) -> None:
         """Keep the ids of new words: from the lexicon where it has them, else merged."""
         found = self.known(new) if self.known else [None] * len(new)
         merge = self.merge.encode_ordinary
         for word, ids in zip(new, found):
-            self.memo[word] = np.array(merge(word), "<u4").tobytes() if ids is None else ids
+            self.memo[word] = self.special_ids.get(word) or (np.array(merge(word), "<u4").tobytes() if ids is None else ids)
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text (null: empty); new words are learnt for many texts at a time."""
