@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def unique_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``, a whole number that tells the rows apart: their ``key`` where that does, else one given to each row.
+
+    In the second case the rows are written to the checkpoint folder, so that they keep their numbers.
+    """
+    ids = rows.groupBy(key).count()
+    if ids.where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
+        return rows.withColumn(name, F.col(key).cast("long"))
+    return rows.withColumn(name, F.monotonically_increasing_id()).checkpoint()
+
+
 def number_rows(rows: DataFrame, order: list[str], name: str = "id", first: int = 1) -> DataFrame:
     """Add ``name``, each row's place (from ``first``) in the whole table's order; rows are sorted in ranges, not by groups.
 

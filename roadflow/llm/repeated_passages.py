@@ -15,14 +15,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.ordering import unique_ids
 from roadflow.llm.suffix_array import permuted_prefixes, suffix_array
 from roadflow.llm.text import SpanHasher, chunks, small_batches, text_bytes
 
 #: Bytes of a shard.
 SHARD = 2_000_000
+#: Crowded anchors at most: they hold more than so small a part of all text each, so their list stays below 32 MB.
+CROWDED = 4_000_000
 #: Low bits of a hash give way to the position, counted down, to find the rightmost of equal ones.
 POSITION = np.uint64((1 << 31) - 1)
 
@@ -112,15 +115,18 @@ def repeated_runs(docs: DataFrame, text: str, key: str, length: int) -> DataFram
             packed = np.minimum(copies, 2) << 48 | size[order][fresh]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[fresh], content[fresh], key[order][fresh], packed)], names=["anchor", "content", "key", "packed"])
 
-    seen = texts.mapInArrow(count, f"{stretch}, key long, packed long").repartition("anchor")
+    seen = texts.mapInArrow(count, f"{stretch}, key long, packed long")
     seen = seen.groupBy("anchor", "content").agg(F.sum(F.shiftright("packed", 48)).alias("copies"), F.min("key").alias("key"), F.min(F.col("packed").bitwiseAND((1 << 48) - 1)).alias("size"))
-    same = Window.partitionBy("anchor")
-    seen = seen.withColumn("different", F.min("content").over(same) != F.max("content").over(same))
+    seen = seen.checkpoint()
+    # Each task sums up an anchor's stretches before the shuffle, however many there are.
+    several = seen.groupBy("anchor").agg((F.min("content") != F.max("content")).alias("different")).where("different")
+    seen = seen.join(several, "anchor", "left").withColumn("different", F.coalesce("different", F.lit(False)))
     seen = seen.where("different or copies > 1").checkpoint()
 
     # Strings of crowded anchors are counted one by one; equal ones have the same anchor at the same place.
     sorting = seen.where("different")
-    heavy = sorting.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > SHARD).select("anchor")
+    total = sorting.agg(F.sum("size")).first()[0] or 0
+    heavy = sorting.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > max(SHARD, total // CROWDED)).select("anchor")
     crowded = np.sort(np.array([r.anchor for r in heavy.collect()], np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(crowded)
     if len(crowded):
@@ -192,13 +198,17 @@ def covered(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def remove_repeats(docs: DataFrame, text: str, key: str, length: int = 200, as_text: bool = False) -> DataFrame:
     """Every document with the bytes removed that lie under a string of ``length`` bytes occurring anywhere else.
 
-    All occurrences go, in the same document too; strings never cross documents. ``key`` is a unique whole number.
+    All occurrences go, in the same document too; strings never cross documents. ``key`` is a whole number; if rows repeat it or have none,
+    they are told apart by numbers of their own. Other columns may have any name.
     Adds ``kept`` (the remaining UTF-8 bytes, joined; with ``as_text`` a string, without characters cut in two), ``n_bytes``, ``n_removed`` and ``removed`` (start
     and end of each removed range). A null text counts as empty and has nothing removed. Columns of these
     names are replaced.
     """
     added = ("kept", "n_bytes", "n_removed", "removed")
-    docs = small_batches(docs).select(*[c for c in docs.columns if c not in added])
+    names = [c for c in docs.columns if c not in added]
+    text, key = f"c{names.index(text)}", f"c{names.index(key)}"
+    docs = unique_ids(small_batches(docs).select(names).toDF(*[f"c{i}" for i in range(len(names))]), key, "own")
+    key = "own"
     runs_of = repeated_runs(docs, text, key, length)
     joined = docs.join(runs_of.select(F.col("key").alias("_key"), F.col("runs").alias("_runs")), docs[key] == F.col("_key"), "left").drop("_key")
     ranges = "array<struct<start:long,end:long>>"
@@ -223,4 +233,4 @@ def remove_repeats(docs: DataFrame, text: str, key: str, length: int = 200, as_t
             arrays = [pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(size), pa.array(n_removed, pa.int64()), pa.array(removed, kind)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=out.names)
 
-    return joined.mapInArrow(cut, out)
+    return joined.mapInArrow(cut, out).drop("own").toDF(*names, *added)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a cell that are solved together.
-BLOCK = 4096
+BLOCK = 16384
 
 
 def valid_vector(vector: str) -> Column:
@@ -71,9 +71,9 @@ def best_in_block(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
         q, x = (matrix(t["vector"].combine_chunks()) for t in (queries, data))
         if float(abs(q).max()) * float(abs(x).max()) * q.shape[1] < 2**53:  # exact in floating point, and faster
             q, x = q.astype(float), x.astype(float)
-        for at in range(0, len(q_ids), 512):
-            score = (q[at : at + 512] @ x.T).astype(np.int64)
-            own = q_ids[at : at + 512, None] == ids
+        for at in range(0, len(q_ids), 128):
+            score = (q[at : at + 128] @ x.T).astype(np.int64)
+            own = q_ids[at : at + 128, None] == ids
             n = min(k + 1, len(ids))
             least = np.partition(score, len(ids) - n, axis=1)[:, len(ids) - n]
             row, col = np.nonzero((score >= least[:, None]) & ~own)
@@ -89,16 +89,18 @@ def best_in_block(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
 def top_products(vectors: DataFrame, k: int, cells: int = 32) -> DataFrame:
     """Each query's ``k`` rows (all, if fewer) with the highest inner product, itself left out.
 
-    ``vectors`` has id (long, unique), vector (whole numbers, as long), is_query and is_data. Vectors of
-    another length than most take no part. Returns query_id, rank (from 1), id and score; ties
+    ``vectors`` has id (long, unique), vector (whole numbers, as long), is_query and is_data. Shorter vectors count as
+    filled up with zeros; null ones take no part. Returns query_id, rank (from 1), id and score; ties
     go to the smaller id. At most ``cells`` pivots and a summary row for each reach the driver.
     """
     spark = vectors.sparkSession
     empty = "query_id long, rank int, id long, score long"
-    usual = vectors.where(F.size("vector") > 0).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
+    vectors = vectors.where(F.col("vector").isNotNull())
+    longest = vectors.agg(F.max(F.size("vector"))).first()[0]
+    if longest is None:
         return spark.createDataFrame([], empty)
-    vectors = vectors.where(F.size("vector") == usual["n"]).select("id", "vector", "is_query", "is_data")
+    filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(max(longest, 1)) - F.size("vector")))
+    vectors = vectors.select("id", filled.alias("vector"), "is_query", "is_data")
     drawn = vectors.select("vector", F.xxhash64("id").alias("h")).orderBy("h").limit(cells).collect()
     pivots = np.unique(np.array([r.vector for r in drawn], float), axis=0)
     placed = in_cells(vectors, pivots).checkpoint()
