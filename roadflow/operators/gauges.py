@@ -15,15 +15,31 @@ from roadflow.functions.times import MICROS_PER_SECOND, duration_seconds, second
 from roadflow.operators.sequences import time_gaps
 from roadflow.schemas import SERIES_KEY
 
+#: Samples that one task sorts (with their labels, about 60 MB), up to a number of partitions
+#: that scans write to directly; with more, each would first sort its rows in memory.
+TASK_SAMPLES, MAX_TASKS = 1 << 18, 200
+
+
+def deal_samples(samples: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition samples by ``keys``, with about ``TASK_SAMPLES`` of them for each task.
+
+    The partition count follows the row count: repeated labels compress so well
+    that partitions sized by their compressed bytes would hold millions of samples.
+    """
+    return samples.repartition(min(samples.count() // TASK_SAMPLES + 1, MAX_TASKS), *keys)
+
 
 def merge_same_time(samples: DataFrame, keys: list[str] = SERIES_KEY) -> DataFrame:
     """One sample per series and time: NaN wins, else the greatest value.
 
-    Rows are hash-partitioned by series once; the merge and any later
-    per-series aggregate or window reuse that partitioning, so the job
-    shuffles once. A series holds one sample per scrape, bounded by time.
+    Samples are partitioned by series and sorted by time and value once; the last
+    one of each time stays, and later per-series windows by time reuse that order.
+    A series holds one sample per scrape, bounded by time.
     """
-    return samples.repartition(*keys).groupBy(*keys, "ts").agg(F.max("value").alias("value"))
+    at = F.struct("ts")
+    following = F.lead(at).over(Window.partitionBy(*keys).orderBy("ts", "value"))
+    dealt = deal_samples(samples.select(*keys, "ts", "value"), *keys)
+    return dealt.withColumn("_following", following).where(~at.eqNullSafe(F.col("_following"))).drop("_following")
 
 
 def table_end(samples: DataFrame) -> Column:

@@ -3,6 +3,9 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
+from roadflow.operators import gauges
 from roadflow.operators.gauges import gauge_time_series
 
 BASE = dt.datetime(2026, 1, 14, 10, 0, 0)
@@ -51,3 +54,12 @@ def test_ticks_match_brute_force(spark):
     df = spark.createDataFrame([(s, _at(t), v) for s, t, v in SAMPLES], "series string, ts timestamp, value double")
     got = sorted((r.series, r.ts, r.value) for r in gauge_time_series(df, "15 seconds", keys=["series"]).collect())
     assert got == sorted(_expected())
+
+
+def test_tasks_stay_small_when_labels_compress_well(spark, monkeypatch):
+    monkeypatch.setattr(gauges, "TASK_SAMPLES", 500)
+    rows = [(f"s{i % 40}", _at(i // 40 * 15), float(i)) for i in range(8000)]  # made-up samples
+    df = spark.createDataFrame(rows, "series string, ts timestamp, value double")
+    for job in (gauge_time_series,):
+        tasks = job(df, keys=["series"]).groupBy(F.spark_partition_id()).agg(F.countDistinct("series").alias("n")).collect()
+        assert len(tasks) > 8 and max(r.n for r in tasks) < 40
