@@ -109,26 +109,23 @@ def scrape_gaps(samples: DataFrame, limit: float = 30.0, keys: list[str] = SERIE
 def gauge_hourly_rollup(samples: DataFrame, keys: list[str] = SERIES_KEY) -> DataFrame:
     """Hourly min, max, mean and last value of every series over non-NaN samples.
 
-    Exact repeated rows count once. Rows are hash-partitioned once by series
-    and hour; the de-duplication, a merge per timestamp and the rollup all
-    reuse that partitioning as hash aggregates (the last value is the
-    greatest value at the newest time).
+    Exact repeated rows count once. Rows are partitioned by series and hour and
+    sorted by time and value once: repeats are then neighbours, and the hour's
+    last row holds its last value (the greatest value at the newest time).
     """
-    hour = utc_hour_start("ts").alias("hour_start")
-    good = samples.where(~F.isnan("value")).select(*keys, "ts", "value", hour)
-    distinct_rows = good.repartition(*keys, "hour_start").distinct()
-    per_ts = distinct_rows.groupBy(*keys, "hour_start", "ts").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("value").alias("_sum"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
+    good = samples.where(~F.isnan("value")).select(*keys, "ts", "value", utc_hour_start("ts").alias("hour_start"))
+    sample, in_hour = F.struct("ts", "value"), Window.partitionBy(*keys, "hour_start").orderBy("ts", "value")
+    marked = deal_samples(good, *keys, "hour_start").select(
+        "*", F.lag(sample).over(in_hour).alias("_before"), F.lead(sample).over(in_hour).alias("_after")
     )
-    return per_ts.groupBy(*keys, "hour_start").agg(
-        F.sum("_n").alias("samples"),
-        F.min("_min").alias("min_value"),
-        F.max("_max").alias("max_value"),
-        (F.sum("_sum") / F.sum("_n")).alias("avg_value"),
-        F.max_by("_max", "ts").alias("last_value"),
+    fresh = ~sample.eqNullSafe(F.col("_before"))
+    newest = F.col("_after").isNull() & F.col("ts").isNotNull()
+    return marked.groupBy(*keys, "hour_start").agg(
+        F.count_if(fresh).alias("samples"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        (F.sum(F.when(fresh, F.col("value"))) / F.count_if(fresh)).alias("avg_value"),
+        F.max(F.when(newest, F.col("value"))).alias("last_value"),
     )
 
 

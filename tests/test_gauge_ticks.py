@@ -60,6 +60,14 @@ def test_tasks_stay_small_when_labels_compress_well(spark, monkeypatch):
     monkeypatch.setattr(gauges, "TASK_SAMPLES", 500)
     rows = [(f"s{i % 40}", _at(i // 40 * 15), float(i)) for i in range(8000)]  # made-up samples
     df = spark.createDataFrame(rows, "series string, ts timestamp, value double")
-    for job in (gauge_time_series,):
+    for job in (gauge_time_series, gauges.gauge_hourly_rollup):
         tasks = job(df, keys=["series"]).groupBy(F.spark_partition_id()).agg(F.countDistinct("series").alias("n")).collect()
         assert len(tasks) > 8 and max(r.n for r in tasks) < 40
+
+
+def test_hourly_rollup_counts_repeats_once(spark):
+    # Made-up samples: repeated rows, two values at the newest time, a stale marker and another hour.
+    rows = [("a", 0, 2.0), ("a", 0, 2.0), ("a", 15, 9.0), ("a", 30, 4.0), ("a", 30, 5.0), ("a", 30, 5.0), ("a", 45, NAN), ("a", 3600, 1.0)]
+    df = spark.createDataFrame([(s, _at(t), v) for s, t, v in rows], "series string, ts timestamp, value double")
+    got = sorted(tuple(r) for r in gauges.gauge_hourly_rollup(df, keys=["series"]).collect())
+    assert got == [("a", _at(0), 4, 2.0, 9.0, 5.0, 5.0), ("a", _at(3600), 1, 1.0, 1.0, 1.0, 1.0)]
