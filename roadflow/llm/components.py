@@ -17,9 +17,9 @@ def _stars(edges: DataFrame, larger: bool, partitions: int) -> DataFrame:
     # Written out, so that the join below has a shuffle on either side and a hub's partition can be split.
     least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).coalesce(partitions).checkpoint()
     if larger:
-        out = around.where("v > u").join(least, "u").select(F.col("m").alias("a"), F.col("v").alias("b"))
+        out = around.where("v > u").join(least.hint("merge"), "u").select(F.col("m").alias("a"), F.col("v").alias("b"))
     else:
-        out = around.join(least, "u").select(F.col("m").alias("a"), F.col("v").alias("b"))
+        out = around.join(least.hint("merge"), "u").select(F.col("m").alias("a"), F.col("v").alias("b"))
         out = out.unionByName(least.select(F.col("m").alias("a"), F.col("u").alias("b")))
     return out.where("a < b").distinct().coalesce(partitions).checkpoint()
 
@@ -29,6 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates between pointing larger and smaller neighbours at a node's least neighbour, until
     every component is one star. Nodes without an edge to another node are not listed.
+    Joins are merge joins: a broadcast in every round would gather on Spark's driver.
     """
     edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct().checkpoint()
     before = None

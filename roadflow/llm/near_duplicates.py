@@ -9,6 +9,8 @@ their full sets.
 Groups of candidates are worked on in blocks. In a group of several blocks, each document's distance from
 one pivot bounds its distance from the others (Jaccard distance is a metric), so documents linked with the
 pivot are compared only with those that are not, and only at similar distances.
+
+Tables that grow with the documents are joined by merging: broadcasts of them would pass through Spark's driver.
 """
 
 from __future__ import annotations
@@ -173,19 +175,19 @@ def near_duplicates(docs: DataFrame, text: str, key: str, words: int = 5, percen
     same = ["one", "two", "n"]
     # Written out, so that the join below has a shuffle on either side and a large group of copies can be split.
     classes = signed.where("n > 0").groupBy(same).agg(F.min("key").alias("rep")).checkpoint()
-    members = signed.select("key", *same).join(classes, same, "left").select("key", "n", F.coalesce("rep", "key").alias("rep")).checkpoint()
+    members = signed.select("key", *same).join(classes.hint("merge"), same, "left").select("key", "n", F.coalesce("rep", "key").alias("rep")).checkpoint()
 
     # Candidates: whatever shares a band with others, gathered into groups by way of the band's smallest key.
-    reps = signed.join(classes.select(F.col("rep").alias("key")), "key")
+    reps = signed.join(classes.select(F.col("rep").alias("key")).hint("merge"), "key")
     banded = reps.select("key", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("key").alias("hub"), F.count("*").alias("size")).where("size > 1").select("band", "hub").checkpoint()
-    groups = components(banded.join(hubs, "band").select(F.col("hub").alias("a"), F.col("key").alias("b")))
+    groups = components(banded.join(hubs.hint("merge"), "band").select(F.col("hub").alias("a"), F.col("key").alias("b")))
     groups = groups.withColumnsRenamed({"node": "key", "component": "group"}).checkpoint()
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
     # Full sets of the candidates alone.
-    placed = groups.join(sizes, "group").join(signed.select("key", "n", "signature"), "key")
-    found = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(placed, "key")
+    placed = groups.join(sizes.hint("merge"), "group").join(signed.select("key", "n", "signature").hint("merge"), "key")
+    found = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(placed.hint("merge"), "key")
     columns = ["group", "blocks", "key", "n", "signature"]
     full = T.StructType([T.StructField("group", T.LongType()), T.StructField("blocks", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("n", T.LongType()), T.StructField("signature", T.BinaryType()), T.StructField("shingles", T.BinaryType())])
 
@@ -218,21 +220,21 @@ def near_duplicates(docs: DataFrame, text: str, key: str, words: int = 5, percen
 
     # Across the blocks of large groups: rings around the pivot, in blocks again.
     far = local.where("a = b").select(F.col("a").alias("key"), "distance", "near").dropDuplicates(["key"])
-    ringed = groups.join(sizes.where("blocks > 1"), "group").join(far, "key")
+    ringed = groups.join(sizes.where("blocks > 1").hint("merge"), "group").join(far.hint("merge"), "key")
     ringed = ringed.select("group", "key", "near", F.floor(F.col("distance") / RING).cast("int").alias("ring")).checkpoint()
     ring = ["group", "near", "ring"]
     parts = ringed.groupBy(ring).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).checkpoint()
-    ringed = ringed.join(parts, ring).select(*ring, "key", F.pmod(F.xxhash64("key"), "parts").cast("int").alias("part"))
+    ringed = ringed.join(parts.hint("merge"), ring).select(*ring, "key", F.pmod(F.xxhash64("key"), "parts").cast("int").alias("part"))
     parts = parts.select(*ring, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     name = F.struct("near", "ring", "part")
     left, right = (parts.select("group", name.alias(c)) for c in ("x", "y"))
     reach = 1 - percent / 100
-    pairs = left.join(right, "group").where(
+    pairs = left.join(right.hint("merge"), "group").where(
         (F.col("x") <= F.col("y")) & ~(F.col("x.near") & F.col("y.near")) & ((F.abs(F.col("x.ring") - F.col("y.ring")) - 1) * RING <= reach)
     )
     pairs = pairs.select("group", "x", "y", F.explode(F.when(F.col("x") == F.col("y"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))).alias("side"))
     pairs = pairs.withColumn("at", F.when(F.col("side") == 0, F.col("x")).otherwise(F.col("y")))
-    across = ringed.select("group", name.alias("at"), "key").join(pairs, ["group", "at"]).join(sets.select("key", "n", "signature", "shingles"), "key")
+    across = ringed.select("group", name.alias("at"), "key").join(pairs.hint("merge"), ["group", "at"]).join(sets.select("key", "n", "signature", "shingles").hint("merge"), "key")
 
     def between(rows: pa.Table) -> pa.Table:
         keys = rows["key"].to_numpy()
@@ -241,4 +243,4 @@ def near_duplicates(docs: DataFrame, text: str, key: str, words: int = 5, percen
 
     links = links.unionByName(across.groupBy("group", "x", "y").applyInArrow(between, "a long, b long"))
     linked = components(links).withColumnRenamed("node", "rep")
-    return members.join(linked, "rep", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id"))
+    return members.join(linked.hint("merge"), "rep", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id"))
