@@ -12,7 +12,8 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -37,6 +38,17 @@ def byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
 
 
+class WordMemo(dict):
+    """The ids of the words met so far, as bytes; a word is merged when it is first looked up."""
+
+    def __init__(self, merge: Callable[[str], list[int]], special_ids: dict[str, bytes]):
+        self.merge, self.special_ids = merge, special_ids
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.special_ids.get(word) or array("I", self.merge(word)).tobytes()
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids.
 
@@ -63,7 +75,7 @@ class WordEncoder:
         ranks = {self.bytes_of[i]: i for t, i in vocab.items() if t not in special}
         self.merge = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.spec = spec
-        self.known, self.memo_words, self.memo = known, memo_words, {}
+        self.known, self.memo_words, self.memo = known, memo_words, WordMemo(self.merge.encode_ordinary, self.special_ids)
 
     @cached_property
     def library(self):
@@ -91,23 +103,21 @@ class WordEncoder:
 
     def learn(self, new: list[str]) -> None:
         """Keep the ids of new words: from the lexicon where it has them, else merged."""
-        found = self.known(new) if self.known else [None] * len(new)
-        merge = self.merge.encode_ordinary
-        for word, ids in zip(new, found):
-            self.memo[word] = self.special_ids.get(word) or (np.array(merge(word), "<u4").tobytes() if ids is None else ids)
+        for word, ids in zip(new, self.known(new) if self.known else [None] * len(new)):
+            if ids is None or word in self.special_ids:
+                self.memo[word]  # merged by looking it up
+            else:
+                self.memo[word] = ids
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text (null: empty); new words are learnt for many texts at a time."""
+        """The ids of each text (null: empty); a lexicon is asked for the new words of many texts at a time."""
         for at in range(0, len(texts), 256):
             part = [t or "" for t in texts[at : at + 256]]
             split = [self.words(t) for t in part]
-            met = set().union(*filter(None, split))
-            new = met - self.memo.keys()
-            if len(self.memo) + len(new) > self.memo_words:
+            if len(self.memo) > self.memo_words:
                 self.memo.clear()
-                new = met
-            if new:
-                self.learn(list(new))
+            if self.known:
+                self.learn(list(set().union(*filter(None, split)) - self.memo.keys()))
             for text, words in zip(part, split):
                 if words is None:
                     yield np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

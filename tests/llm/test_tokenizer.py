@@ -41,3 +41,11 @@ def test_documents_of_whole_tables(spark, tables):
         ids = same.encode(d["text"] or "", add_special_tokens=False).ids
         decoded = same.decode(ids, skip_special_tokens=False)
         assert rows[d["doc_id"]] == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+
+
+def test_a_word_is_merged_once_when_first_looked_up():
+    encoder, merged = WordEncoder(tokenizer_file()), []
+    merge = encoder.memo.merge
+    encoder.memo.merge = lambda word: merged.append(word) or merge(word)
+    assert len(set(encoder.encode_all(["one two one", "one two one"]))) == 1
+    assert merged == ["one", " two", " one"]
