@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from roadflow.llm.text import small_batches
-from roadflow.llm.tokenizer import worker_encoder
+from roadflow.llm.tokenizer import WordEncoder, worker_encoder
 
 #: Costs in tokens of a cut at a sentence's end and within a sentence (at a document's end: none).
 SENTENCE_CUT, INNER_CUT = 8, 32
+#: Words whose ids a worker keeps. Workers outnumber an executor's cores, and each holds on to its memory.
+MEMO_WORDS = 100_000
 
 
 def best_cuts(ends: np.ndarray, penalties: np.ndarray, size: int) -> list[int]:
@@ -51,7 +53,7 @@ def best_cuts(ends: np.ndarray, penalties: np.ndarray, size: int) -> list[int]:
 
 def candidate_cuts(ids: np.ndarray, doc_ends: np.ndarray, closes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Where cuts may lie, with penalties: document and sentence ends, and every ``step`` tokens."""
-    penalty = np.full(len(ids) + 1, -1, np.int32)
+    penalty = np.full(len(ids) + 1, -1, np.int8)
     penalty[step::step] = INNER_CUT
     penalty[1:][closes[ids]] = SENTENCE_CUT
     penalty[doc_ends] = 0
@@ -61,6 +63,19 @@ def candidate_cuts(ids: np.ndarray, doc_ends: np.ndarray, closes: np.ndarray, st
     return at, penalty[at]
 
 
+def add_texts(ids: np.ndarray, texts: pa.Array, encoder: WordEncoder, close: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` followed by the ids of every text, each closed by ``close``; and how many each text adds.
+
+    Texts leave the column a few at a time, so that a worker holds a whole batch only as ids.
+    """
+    found, ends = bytearray(ids.tobytes()), [ids.nbytes]
+    for at in range(0, len(texts), 256):
+        for new in encoder.encode_all(texts.slice(at, 256).to_pylist()):
+            found += new + close
+            ends.append(len(found))
+    return np.frombuffer(found, "<u4"), np.diff(ends) // 4
+
+
 def pack(docs: DataFrame, text: str, key: str, tokenizer: str, size: int = 1024, end_id: int = 0) -> DataFrame:
     """Pack every text (null: empty) of ``docs``, each closed by ``end_id``, into sequences of ``size`` tokens.
 
@@ -78,9 +93,10 @@ def pack(docs: DataFrame, text: str, key: str, tokenizer: str, size: int = 1024,
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(spec.value)
+        encoder = worker_encoder(spec.value, memo_words=MEMO_WORDS)
         closes = np.zeros(max(encoder.bytes_of) + 1, bool)
         closes[[i for i, b in encoder.bytes_of.items() if b.rstrip(b"\"')\n ")[-1:] in (b".", b"!", b"?") or b"\n" in b]] = True
+        close = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         # What the last sequence of the batch before held: tokens, and each document's key, start and length.
         ids, keys, starts, totals, lengths = np.zeros(0, "<u4"), None, *[np.zeros(0, np.int64)] * 3
@@ -106,7 +122,7 @@ def pack(docs: DataFrame, text: str, key: str, tokenizer: str, size: int = 1024,
             sequence += len(done)
             first = int(np.searchsorted(doc_ends, end, "right"))  # the first document with tokens left
             cut = end - int(begins[first]) if first < len(begins) else 0
-            ids, keys, starts, totals, lengths = ids[end:], keys.slice(first), starts[first:].copy(), totals[first:], lengths[first:].copy()
+            ids, keys, starts, totals, lengths = ids[end:].copy(), keys.slice(first), starts[first:].copy(), totals[first:], lengths[first:].copy()
             if len(starts):
                 starts[0] += cut
                 lengths[0] -= cut
@@ -115,10 +131,7 @@ def pack(docs: DataFrame, text: str, key: str, tokenizer: str, size: int = 1024,
         for batch in batches:
             if not batch.num_rows:
                 continue
-            close = np.array([end_id], "<u4").tobytes()
-            new = [ids_ + close for ids_ in encoder.encode_all(batch[text].to_pylist())]
-            n = np.fromiter((len(b) // 4 for b in new), np.int64, len(new))
-            ids = np.concatenate([ids, np.frombuffer(b"".join(new), "<u4")])
+            ids, n = add_texts(ids, batch[text], encoder, close)
             keys = batch[key] if keys is None else pa.concat_arrays([keys, batch[key]])
             starts, totals, lengths = np.concatenate([starts, np.zeros(len(n), np.int64)]), np.concatenate([totals, n]), np.concatenate([lengths, n])
             yield emit(False)

@@ -126,6 +126,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def worker_encoder(spec: str, known=None) -> WordEncoder:
+def worker_encoder(spec: str, known=None, memo_words: int = 300_000) -> WordEncoder:
     """One encoder for all tasks of a worker process. Tasks clear its words when they end, so that later stages have the memory."""
-    return WordEncoder(spec, known)
+    return WordEncoder(spec, known, memo_words)
