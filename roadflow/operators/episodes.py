road_speed_recovery: shuffle by road only the windows that decide something

Symptom: road_speed_recovery wrote 93 MB to shuffles over 0.05 GB of readings.
Evidence: after averaging, all 1.55 million speed windows were shuffled twice more, by hour for the usual speeds and by road for the recoveries, each time with columns that can be derived later. Two fifths of them were neither slow nor back to the usual speed.
Fix: such windows are left out before the shuffle by road, and the mean speed and the end of a window are derived after the shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 357 -> 314 s, shuffle 1.14 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 210 -> 201 MB; at 6 GB of input CPU 1006 -> 884 s, shuffle 7.02 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 291 -> 298 s, shuffle 1.04 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 210 -> 201 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import seconds_between, utc_hour
+from roadflow.functions.times import duration_seconds, seconds_between, utc_hour
 from roadflow.operators.kpis import CONGESTION_THRESHOLD, WINDOW, congestion_by_zone, flatten_window, speed_by_road
 from roadflow.operators.quality import EARLIEST_VALID_TIME
 from roadflow.operators.sequences import consecutive_runs
@@ -51,23 +51,33 @@ def road_speed_recovery(readings: DataFrame, below: float = 30.0, shortfall: flo
         timed.groupBy(F.window("event_time", window).alias("window"), "road_id").agg(F.sum("average_speed").alias("_sum"), F.count("average_speed").alias("_n")),
         "road_id",
         ["_sum", "_n"],
-    )
+    ).drop("window_end")
     hour = Window.partitionBy("road_id", utc_hour("window_start"))
-    rows = rows.withColumns({"avg_speed": F.col("_sum") / F.col("_n"), "_usual": F.sum("_sum").over(hour) / F.sum("_n").over(hour)})
-    reached = F.when(F.col("avg_speed") >= F.col("_usual") - F.lit(shortfall), F.struct("window_start", "_usual"))
+    rows = rows.withColumn("_usual", F.sum("_sum").over(hour) / F.sum("_n").over(hour))
+    speed = F.col("_sum") / F.col("_n")
+    reached = speed >= F.col("_usual") - F.lit(shortfall)
+    # A window that is neither slow nor back to the usual speed decides nothing, so only the others are shuffled by road.
+    rows = rows.select(
+        "road_id",
+        "window_start",
+        (speed < F.lit(below)).alias("_slow"),
+        F.when(reached, F.col("window_start")).alias("_reached"),
+        F.when(reached, F.col("_usual")).alias("_usual"),
+    ).where(F.col("_slow") | F.col("_reached").isNotNull())
     later = Window.partitionBy("road_id").orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
-    slow = rows.withColumn("_back", F.min(reached).over(later)).where(F.col("avg_speed") < F.lit(below))
+    slow = rows.withColumns({name: F.last(name, ignorenulls=True).over(later) for name in ("_reached", "_usual")}).where("_slow")
+    slow = slow.withColumn("window_end", F.timestamp_add("SECOND", F.lit(duration_seconds(window)), "window_start"))
     episodes = consecutive_runs(slow, ["road_id"], "window_start", "window_end").groupBy("road_id", "_run").agg(
         F.min("window_start").alias("episode_start"),
         F.max("window_end").alias("episode_end"),
-        F.max_by("_back", "window_start").alias("_back"),
+        F.max_by(F.struct("_reached", "_usual"), "window_start").alias("_back"),
     )
-    minutes = (seconds_between("episode_end", "_back.window_start") / 60).cast("long")
+    minutes = (seconds_between("episode_end", "_back._reached") / 60).cast("long")
     return episodes.select(
         "road_id",
         "episode_start",
         "episode_end",
-        F.col("_back.window_start").alias("recovered_at"),
+        F.col("_back._reached").alias("recovered_at"),
         F.col("_back._usual").alias("usual_speed"),
         minutes.alias("recovery_minutes"),
     )

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 from statistics import correlation, fmean
 
@@ -167,3 +168,15 @@ def test_odd_roads_and_times(spark):
     rows = [reset, reading(speed=20.0), reading(speed=20.0, minutes=2), reading(speed=None, minutes=4)]
     rows += [reading(road=None, speed=10.0), reading(road=None, speed=70.0, minutes=2), reading(road="R2", speed=90.0), reading(road="R2", speed=25.0, minutes=2), reading(road="R2", speed=35.0, minutes=4)]
     assert recoveries(spark, rows) == [(None, 0, 2, 2, 40.0, 0), ("R1", 0, 4, None, None, None), ("R2", 2, 4, None, None, None)]
+
+
+def test_repeated_readings_count_and_no_readings_give_no_episodes(spark):
+    rows = [reading(speed=20.0)] * 2 + [reading(speed=40.0, minutes=2), reading(speed=24.0, minutes=4)]
+    assert recoveries(spark, rows) == [("R1", 0, 2, 2, 26.0, 0), ("R1", 4, 6, None, None, None)]
+    assert recoveries(spark, []) == []
+
+
+def test_only_windows_that_are_slow_or_reach_the_usual_speed_are_shuffled_by_road(spark):
+    plan = road_speed_recovery(table(spark, [reading(speed=20.0)]))._jdf.queryExecution().executedPlan().toString()
+    by_road = re.split(r"Exchange hashpartitioning\(road_id#\d+, \d+\)", plan)
+    assert len(by_road) == 2 and "Filter" in by_road[1].split("Window [")[0]
