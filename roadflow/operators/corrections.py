late_kpi_corrections: shuffle narrower rows

Symptom: late_kpi_corrections still wrote 42 MB to shuffles over 0.02 GB of messages.
Evidence: each message took its occupancy along although only the congested time made from it is used later, and each KPI window was shuffled with a sum and, for the mean, the same sum again.
Fix: occupancy is dropped once the congested time is known, and means are worked out from the sums and counts after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 456 -> 399 s, shuffle 0.61 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 206 -> 160 MB; at 6 GB of input CPU 1377 -> 1234 s, shuffle 3.10 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 405 -> 404 MB; with hot keys, at 1 GB of input CPU 455 -> 396 s, shuffle 0.61 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 206 -> 160 MB.

@@ -19,8 +19,9 @@ def late_kpi_corrections(messages: DataFrame, delay_s: int = 120, window_s: int
     these are averaged or counted before they are shuffled.
     """
     fields = ["zone", "road_id", "vehicle_count", "average_speed", "occupancy_rate"]
-    congested = F.col("occupancy_rate") > F.lit(threshold)
-    msgs = timed_messages(messages, fields).withColumn("congested_time", F.when(congested, F.col("event_time")))
+    congested_time = F.when(F.col("occupancy_rate") > F.lit(threshold), F.col("event_time"))
+    msgs = timed_messages(messages, fields).withColumn("congested_time", congested_time).drop("occupancy_rate")
+    congested = F.col("congested_time").isNotNull()
     msgs = add_latest_before(cut_lineage(msgs), {"latest": "event_time", "latest_congested": "congested_time"})
     start = F.unix_micros(utc_floor("event_time", window_s))
     window_us, delay_us = window_s * 1_000_000, delay_s * 1_000_000
@@ -36,8 +37,12 @@ def late_kpi_corrections(messages: DataFrame, delay_s: int = 120, window_s: int
     )
     fed = msgs.select(start.alias("start"), F.explode(entries).alias("e")).where(F.col("e").isNotNull()).select("start", "e.*")
     in_time = F.when(~F.col("late"), F.col("measure"))
-    # Congestion counts its readings; its measure is 1 for each, so the sum is null if none came in time.
-    value = lambda measure: F.when(F.col("kpi") == "congestion_by_zone", F.sum(measure)).otherwise(F.avg(measure))
+
+    def value(measure):
+        # Congestion counts its readings; its measure is 1 for each, so the sum is null if none came in time.
+        total = F.sum(measure)
+        return F.when(F.col("kpi") == "congestion_by_zone", total).otherwise(F.try_divide(total, F.count(measure)))
+
     windows = fed.groupBy("kpi", "label", "start").agg(
         value(in_time).alias("published_value"), value(F.col("measure")).alias("complete_value"), F.count_if("late").alias("late_messages")
     )

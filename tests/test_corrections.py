@@ -53,3 +53,8 @@ def test_corrections_follow_the_rule_of_each_message(spark):
     rounded = lambda windows: {k: tuple(v if v is None else round(v, 9) for v in values) for k, values in windows.items()}
     assert len({k[0] for k in wanted}) == 3 and any(v[0] is None for v in wanted.values())
     assert rounded(found) == rounded(wanted)
+
+
+def test_messages_are_shuffled_without_columns_that_are_no_longer_needed(spark):
+    plan = late_kpi_corrections(spark.createDataFrame(messages(), MESSAGE_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "occupancy_rate" not in plan and "avg(" not in plan  # a mean is a sum and a count that are shuffled anyway
