road_speed_recovery: keep tasks small after the shuffle by road

Symptom: on 40 million readings, a task of the last stage of road_speed_recovery held 159 MB at its peak, 122 MB before its rows became fewer and narrower.
Evidence: the narrower rows compress well, and adaptive execution merges partitions by their compressed size, so 48 partitions became 20 tasks with up to 564,619 rows.
Fix: these rows are dealt out to as many partitions as the session sets for shuffles, and these are not merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 357 -> 314 s, shuffle 1.14 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 210 -> 201 MB; at 6 GB of input CPU 1006 -> 884 s, shuffle 7.02 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 291 -> 298 s, shuffle 1.04 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 210 -> 201 MB.

@@ -64,6 +64,8 @@ def road_speed_recovery(readings: DataFrame, below: float = 30.0, shortfall: flo
         F.when(reached, F.col("window_start")).alias("_reached"),
         F.when(reached, F.col("_usual")).alias("_usual"),
     ).where(F.col("_slow") | F.col("_reached").isNotNull())
+    # These rows compress so well that tasks sized by their bytes would sort far more of them.
+    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "road_id")
     later = Window.partitionBy("road_id").orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
     slow = rows.withColumns({name: F.last(name, ignorenulls=True).over(later) for name in ("_reached", "_usual")}).where("_slow")
     slow = slow.withColumn("window_end", F.timestamp_add("SECOND", F.lit(duration_seconds(window)), "window_start"))

@@ -180,3 +180,4 @@ def test_only_windows_that_are_slow_or_reach_the_usual_speed_are_shuffled_by_roa
     plan = road_speed_recovery(table(spark, [reading(speed=20.0)]))._jdf.queryExecution().executedPlan().toString()
     by_road = re.split(r"Exchange hashpartitioning\(road_id#\d+, \d+\)", plan)
     assert len(by_road) == 2 and "Filter" in by_road[1].split("Window [")[0]
+    assert by_road[1].startswith(", REPARTITION_BY_NUM")  # tasks are not merged by their compressed size
